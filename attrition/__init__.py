@@ -15,3 +15,11 @@ The package is organised by role:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions shipped to Python workers (vectorised UDFs, partition scans) are
+# serialised by value, so executors need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -2,9 +2,9 @@
 
 - ``frequencies``: one shuffle that counts every (column, value) of many columns.
 - ``running_totals``: exact ordered running sums within groups without putting a
-  group in one task: rows are range-partitioned on (group, order), summed inside
-  each range, and the per-range totals (one row per range and group) give the
-  offsets.
+  group in one task: rows are range-partitioned on (group, order) and
+  checkpointed, summed inside each range, and the per-range totals (one row per
+  range and group) give the offsets.
 - ``exact_quantiles``: interpolated order statistics at rank (n - 1) q from the
   running counts of distinct values.
 - ``seeded_hash``: a reproducible pseudo-random integer per key.
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from attrition.session import checkpoint_root
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -55,8 +57,12 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str], measures: l
     """
     parts = partitions or shuffle_partitions(df)
     lead_col = order[0]
+    # The range id must be identical in both branches below, so the ranged
+    # table is materialised once (a reliable checkpoint in the shared folder)
+    # instead of trusting two evaluations of the range exchange to agree.
+    checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(parts, *[F.col(c) for c in keys + order]) \
-        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     group = keys + ["_pid"]
 
     aggs = [F.sum(m).alias(f"_ps_{m}") for m in measures]

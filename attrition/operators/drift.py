@@ -138,11 +138,11 @@ def wasserstein(d: DriftFrame, limit: float = 0.1) -> DataFrame:
 
 def _shares(d: DriftFrame) -> DataFrame:
     counts = d.categorical_counts()
-    tot = counts.groupBy(*d.by, "column").agg(F.sum("nb").alias("Nb"), F.sum("nc").alias("Nc"),
+    tot = counts.groupBy(*d.by, "column").agg(F.sum("nb").alias("tot_b"), F.sum("nc").alias("tot_c"),
                                               F.count_if(F.col("nb") > 0).alias("k"),
                                               F.count(F.lit(1)).alias("values"), F.min("value").alias("v_min"))
     return counts.join(tot, d.by + ["column"]).withColumns({
-        "p": F.try_divide(F.col("nb"), F.col("Nb")), "q": F.try_divide(F.col("nc"), F.col("Nc"))})
+        "p": F.try_divide(F.col("nb"), F.col("tot_b")), "q": F.try_divide(F.col("nc"), F.col("tot_c"))})
 
 
 def jensen_shannon(d: DriftFrame, limit: float = 0.1) -> DataFrame:
@@ -157,7 +157,7 @@ def jensen_shannon(d: DriftFrame, limit: float = 0.1) -> DataFrame:
 
 def chi_square(d: DriftFrame, alpha: float = 0.05) -> DataFrame:
     s = _shares(d)
-    expected = F.col("p") * F.col("Nc")
+    expected = F.col("p") * F.col("tot_c")
     term = F.when(F.col("nb") > 0, F.try_divide((F.col("nc") - expected) ** 2, expected))
     agg = s.groupBy(*d.by, "column").agg(
         F.sum(term).alias("statistic"), F.first("k").alias("k"),
@@ -172,7 +172,7 @@ def chi_square(d: DriftFrame, alpha: float = 0.05) -> DataFrame:
 def z_test(d: DriftFrame, alpha: float = 0.05, binary_only: bool = True) -> DataFrame:
     s = _shares(d)
     first = s.where(F.col("value") == F.col("v_min")).select(
-        *d.by, "column", "values", F.col("Nb").alias("n1"), F.col("Nc").alias("n2"),
+        *d.by, "column", "values", F.col("tot_b").alias("n1"), F.col("tot_c").alias("n2"),
         F.col("p").alias("p1"), F.col("q").alias("p2"))
     if binary_only:
         first = first.where(F.col("values") == 2)
@@ -212,10 +212,10 @@ def psi(d: DriftFrame, deciles: dict[str, list[float]] | None = None) -> DataFra
 
 def psi_from_counts(cells: DataFrame, by: list[str]) -> DataFrame:
     """PSI and level from (by..., column, kind, bin, nb, nc) counts."""
-    w = cells.groupBy(*by, "column", "kind").agg(F.sum("nb").alias("Nb"), F.sum("nc").alias("Nc"))
+    w = cells.groupBy(*by, "column", "kind").agg(F.sum("nb").alias("tot_b"), F.sum("nc").alias("tot_c"))
     j = cells.join(w, by + ["column", "kind"])
-    r = F.greatest(F.coalesce(F.try_divide(F.col("nb"), F.col("Nb")), F.lit(0.0)), F.lit(SHARE_FLOOR))
-    c = F.greatest(F.coalesce(F.try_divide(F.col("nc"), F.col("Nc")), F.lit(0.0)), F.lit(SHARE_FLOOR))
+    r = F.greatest(F.coalesce(F.try_divide(F.col("nb"), F.col("tot_b")), F.lit(0.0)), F.lit(SHARE_FLOOR))
+    c = F.greatest(F.coalesce(F.try_divide(F.col("nc"), F.col("tot_c")), F.lit(0.0)), F.lit(SHARE_FLOOR))
     agg = j.groupBy(*by, "column", "kind").agg(F.sum((c - r) * F.log(c / r)).alias("psi"))
     numeric = F.col("kind") == "numeric"
     level = F.when(F.col("psi") >= F.when(numeric, 0.3).otherwise(0.25), "significant") \

@@ -30,7 +30,7 @@ def fit_label_codes(df: DataFrame, columns: list[str] | None = None) -> DataFram
     """
     columns = columns or spec.CATEGORICAL_FEATURES
     long = K.long_format(df, [], columns).select("column", F.coalesce("value", F.lit(MISSING_TOKEN)).alias("value"))
-    vocab = long.groupBy("column", "value").agg()
+    vocab = long.distinct()
     rank = F.dense_rank().over(Window.partitionBy("column").orderBy("value")) - 1
     return vocab.select("column", "value", rank.cast("int").alias("code"))
 
@@ -232,23 +232,23 @@ def _class_moments(df: DataFrame, features: list[str], label: str) -> DataFrame:
     long = df.select(F.col(label).alias("_y"), *[F.col(f).cast("double").alias(f) for f in features]) \
         .unpivot(["_y"], features, "feature", "x").where(F.col("x").isNotNull() & ~F.isnan("x"))
     return long.groupBy("feature", "_y").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.var_pop("x").alias("var"),
-        F.sum("x").alias("sum"), F.min("x").alias("min"))
+        F.count(F.lit(1)).alias("cn"), F.avg("x").alias("cmean"), F.var_pop("x").alias("cvar"),
+        F.sum("x").alias("csum"), F.min("x").alias("cmin"))
 
 
 def anova_scores(df: DataFrame, features: list[str], label: str = "label", k: int = 20) -> DataFrame:
     """One-way ANOVA F of each feature against the label."""
     m = _class_moments(df, features, label)
     overall = m.groupBy("feature").agg(
-        F.sum("n").alias("N"), F.count(F.lit(1)).alias("k"),
-        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("grand"))
+        F.sum("cn").alias("tn"), F.count(F.lit(1)).alias("k"),
+        (F.sum(F.col("cn") * F.col("cmean")) / F.sum("cn")).alias("grand"))
     j = m.join(overall, "feature")
     ss = j.groupBy("feature").agg(
-        F.first("N").alias("N"), F.first("k").alias("k"),
-        F.sum(F.col("n") * (F.col("mean") - F.col("grand")) ** 2).alias("ssb"),
-        F.sum(F.col("n") * F.col("var")).alias("ssw"))
-    f = F.when((F.col("k") >= 2) & (F.col("N") > F.col("k")) & (F.col("ssw") > 0),
-               (F.col("ssb") / (F.col("k") - 1)) / (F.col("ssw") / (F.col("N") - F.col("k"))))
+        F.first("tn").alias("tn"), F.first("k").alias("k"),
+        F.sum(F.col("cn") * (F.col("cmean") - F.col("grand")) ** 2).alias("ssb"),
+        F.sum(F.col("cn") * F.col("cvar")).alias("ssw"))
+    f = F.when((F.col("k") >= 2) & (F.col("tn") > F.col("k")) & (F.col("ssw") > 0),
+               (F.col("ssb") / (F.col("k") - 1)) / (F.col("ssw") / (F.col("tn") - F.col("k"))))
     names = df.sparkSession.createDataFrame([(x,) for x in features], "feature string")
     scores = names.join(ss.select("feature", f.alias("f_score")), "feature", "left")
     return _ranked(scores, "f_score").withColumn("selected", F.col("rank") <= k)
@@ -257,12 +257,13 @@ def anova_scores(df: DataFrame, features: list[str], label: str = "label", k: in
 def chi2_scores(df: DataFrame, features: list[str], label: str = "label", k: int = 20) -> DataFrame:
     """Chi-square of per-class sums of a non-negative feature against class shares."""
     m = _class_moments(df, features, label)
-    tot = m.groupBy("feature").agg(F.sum("n").alias("N"), F.sum("sum").alias("S"), F.min("min").alias("lo"))
-    j = m.join(tot, "feature").withColumn("E", F.col("n") / F.col("N") * F.col("S"))
+    tot = m.groupBy("feature").agg(F.sum("cn").alias("tn"), F.sum("csum").alias("total"),
+                                   F.min("cmin").alias("lo"))
+    j = m.join(tot, "feature").withColumn("expected", F.col("cn") / F.col("tn") * F.col("total"))
     chi = j.groupBy("feature").agg(
-        F.first("S").alias("S"), F.first("lo").alias("lo"),
-        F.sum(F.try_divide((F.col("sum") - F.col("E")) ** 2, F.col("E"))).alias("chi"))
-    val = F.when((F.col("lo") >= 0) & (F.col("S") != 0), F.col("chi"))
+        F.first("total").alias("total"), F.first("lo").alias("lo"),
+        F.sum(F.try_divide((F.col("csum") - F.col("expected")) ** 2, F.col("expected"))).alias("chi"))
+    val = F.when((F.col("lo") >= 0) & (F.col("total") != 0), F.col("chi"))
     names = df.sparkSession.createDataFrame([(x,) for x in features], "feature string")
     scores = names.join(chi.select("feature", val.alias("chi2")), "feature", "left")
     return _ranked(scores, "chi2").withColumn("selected", (F.col("rank") <= k) & F.col("chi2").isNotNull())
@@ -273,7 +274,7 @@ def mutual_info_scores(df: DataFrame, features: list[str], label: str = "label",
     """Mutual information (natural log) of binned features with the label."""
     rows = df.select(F.col(label).alias("_y"), *[F.col(f).cast("double").alias(f) for f in features])
     long = rows.unpivot(["_y"], features, "feature", "x").where(F.col("x").isNotNull() & ~F.isnan("x"))
-    levels = {r["feature"]: r["d"] for r in long.groupBy("feature", "x").agg()
+    levels = {r["feature"]: r["d"] for r in long.select("feature", "x").distinct()
               .groupBy("feature").agg(F.count(F.lit(1)).alias("d")).collect()}
     edges = {}
     many = [f for f in features if levels.get(f, 0) > max_levels]
@@ -287,14 +288,14 @@ def mutual_info_scores(df: DataFrame, features: list[str], label: str = "label",
         b = bin_by_edges(x, sorted(edges[f])).cast("double") if f in edges else x
         cond = F.col("feature") == f
         bin_expr = F.when(cond, b) if bin_expr is None else bin_expr.when(cond, b)
-    cells = long.withColumn("_bin", bin_expr).groupBy("feature", "_bin", "_y").agg(F.count(F.lit(1)).alias("n"))
+    cells = long.withColumn("_bin", bin_expr).groupBy("feature", "_bin", "_y").agg(F.count(F.lit(1)).alias("cn"))
     w_f = Window.partitionBy("feature")
     cells = cells.withColumns({
-        "N": F.sum("n").over(w_f),
-        "nb": F.sum("n").over(Window.partitionBy("feature", "_bin")),
-        "ny": F.sum("n").over(Window.partitionBy("feature", "_y")),
+        "tn": F.sum("cn").over(w_f),
+        "bin_n": F.sum("cn").over(Window.partitionBy("feature", "_bin")),
+        "class_n": F.sum("cn").over(Window.partitionBy("feature", "_y")),
     })
-    term = (F.col("n") / F.col("N")) * F.log((F.col("n") * F.col("N")) / (F.col("nb") * F.col("ny")))
+    term = (F.col("cn") / F.col("tn")) * F.log((F.col("cn") * F.col("tn")) / (F.col("bin_n") * F.col("class_n")))
     mi = cells.groupBy("feature").agg(F.greatest(F.sum(term), F.lit(0.0)).alias("mi"))
     names = df.sparkSession.createDataFrame([(x_,) for x_ in features], "feature string")
     scores = names.join(mi, "feature", "left").withColumn("mi", F.coalesce("mi", F.lit(0.0)))
