@@ -108,18 +108,25 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
 
 
 def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates with exact NULL and row counts, in one pass."""
+    """HyperLogLog++ distinct estimates per column with exact NULL and row counts.
+
+    Values are unpivoted to (column, text) and sketched with one small buffer
+    per column group; NULL and row counts come from one plain aggregation.
+    """
     columns = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        dtype = df.schema[c].dataType
-        value = F.to_json(F.col(c)) if isinstance(dtype, (T.MapType, T.ArrayType, T.StructType)) else F.col(c)
-        aggs += [F.approx_count_distinct(value, rsd).alias(f"_d{i}"), F.count_if(F.col(c).isNull()).alias(f"_n{i}")]
-    agg = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").cast("long").alias("distinct_estimate"),
-                        F.col(f"_n{i}").cast("long").alias("null_count"), F.col("_rows").cast("long").alias("rows"))
-               for i, c in enumerate(columns)]
-    return agg.select(F.explode(F.array(*structs)).alias("_p")).select("_p.*")
+    as_text = df.select(*[(F.to_json(c) if isinstance(df.schema[c].dataType,
+                                                       (T.MapType, T.ArrayType, T.StructType))
+                           else F.col(c)).cast("string").alias(c) for c in columns])
+    sketches = K.long_format(as_text, [], columns).groupBy("column").agg(
+        F.approx_count_distinct("value", rsd).cast("long").alias("distinct_estimate"))
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
+                    *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
+    structs = [F.struct(F.lit(c).alias("column"), F.col(f"_n{i}").cast("long").alias("null_count"),
+                        F.col("_rows").cast("long").alias("rows")) for i, c in enumerate(columns)]
+    nulls = counts.select(F.explode(F.array(*structs)).alias("_p")).select("_p.*")
+    return nulls.join(sketches, "column", "left").select(
+        "column", F.coalesce("distinct_estimate", F.lit(0)).cast("long").alias("distinct_estimate"),
+        "null_count", "rows")
 
 
 def approx_quantiles(df: DataFrame, columns: list[str] | None = None, qs: list[float] | None = None,

@@ -50,32 +50,33 @@ def check_schema(df: DataFrame, expected: list[str] | None = None) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, FINDING_SCHEMA)
 
 
-def check_castable(df: DataFrame, columns: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
-    """Count non-NULL values that do not parse as plain decimal numbers."""
-    columns = columns or spec.NUMERIC_COLUMNS
-    by = by or []
-    aggs = []
-    for c in columns:
+def _castable_parts(df: DataFrame, columns: list[str]) -> tuple[list[Column], list[Column]]:
+    aggs, structs = [], []
+    for i, c in enumerate(columns):
         dtype = df.schema[c].dataType
         if isinstance(dtype, T.StringType):
             fails = F.col(c).isNotNull() & ~C.strip(c).rlike(C.DECIMAL_PATTERN)
-            aggs.append(F.count_if(fails).alias(c))
+            aggs.append(F.count_if(fails).alias(f"_cast{i}"))
         else:
-            aggs.append(F.lit(0).cast("long").alias(c))
-    agg = _grouped(df, by, *aggs)
-    return _explode(agg, by, [finding("castable", c, "failed_casts", F.col(c),
-                                      F.when(F.col(c) > 0, "error").otherwise("info")) for c in columns])
+            aggs.append(F.lit(0).cast("long").alias(f"_cast{i}"))
+        n = F.col(f"_cast{i}")
+        structs.append(finding("castable", c, "failed_casts", n, F.when(n > 0, "error").otherwise("info")))
+    return aggs, structs
 
 
-def null_profile(df: DataFrame, required: list[str] | None = None, by: list[str] | None = None,
-                 columns: list[str] | None = None) -> DataFrame:
-    """NULL (or NaN) counts and percents per column, plus the share of missing cells."""
-    required = set(required or spec.REQUIRED_COLUMNS)
+def check_castable(df: DataFrame, columns: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
+    """Count non-NULL values that do not parse as plain decimal numbers."""
     by = by or []
-    columns = columns or [c for c in df.columns if c not in by]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(C.is_missing(c, df.schema[c].dataType)).alias(f"_n{i}") for i, c in enumerate(columns)]
-    agg = _grouped(df, by, *aggs)
+    aggs, structs = _castable_parts(df, columns or spec.NUMERIC_COLUMNS)
+    return _explode(_grouped(df, by, *aggs), by, structs)
+
+
+ROWS = "_rows"
+
+
+def _null_parts(df: DataFrame, columns: list[str], required: set) -> tuple[list[Column], list[Column]]:
+    """Aggregates and findings of the missing-value check; the row count is added by the caller."""
+    aggs = [F.count_if(C.is_missing(c, df.schema[c].dataType)).alias(f"_n{i}") for i, c in enumerate(columns)]
     rows = F.col("_rows")
     structs = []
     for i, c in enumerate(columns):
@@ -86,7 +87,29 @@ def null_profile(df: DataFrame, required: list[str] | None = None, by: list[str]
     total = C.sum_of([F.col(f"_n{i}") for i in range(len(columns))])
     cell_pct = F.when(rows > 0, total * 100.0 / (rows * len(columns))).otherwise(F.lit(0.0))
     structs.append(finding("missing", None, "null_cell_percent", cell_pct, F.lit("info")))
-    return _explode(agg, by, structs)
+    return aggs, structs
+
+
+def null_profile(df: DataFrame, required: list[str] | None = None, by: list[str] | None = None,
+                 columns: list[str] | None = None) -> DataFrame:
+    """NULL (or NaN) counts and percents per column, plus the share of missing cells."""
+    by = by or []
+    columns = columns or [c for c in df.columns if c not in by]
+    aggs, structs = _null_parts(df, columns, set(required or spec.REQUIRED_COLUMNS))
+    return _explode(_grouped(df, by, F.count(F.lit(1)).alias(ROWS), *aggs), by, structs)
+
+
+def row_checks(df: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Castable, missing, range and balance findings from one aggregation pass."""
+    by = by or []
+    columns = [c for c in df.columns if c not in by]
+    parts = [_castable_parts(df, spec.NUMERIC_COLUMNS),
+             _null_parts(df, columns, set(spec.REQUIRED_COLUMNS)),
+             _range_parts(df, spec.RANGE_BOUNDS),
+             _balance_parts("Churn")]
+    aggs = [F.count(F.lit(1)).alias(ROWS)] + [a for p in parts for a in p[0]]
+    structs = [s for p in parts for s in p[1]]
+    return _explode(_grouped(df, by, *aggs), by, structs)
 
 
 def duplicate_counts(df: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -115,23 +138,25 @@ def _numeric(df: DataFrame, c: str) -> Column:
     return C.nan_to_null(F.col(c).cast("double"))
 
 
-def range_check(df: DataFrame, bounds: dict | None = None, by: list[str] | None = None) -> DataFrame:
-    """Share of numbers outside inclusive bounds; over 5% is an error, any a warning."""
-    bounds = bounds or spec.RANGE_BOUNDS
-    by = by or []
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+def _range_parts(df: DataFrame, bounds: dict) -> tuple[list[Column], list[Column]]:
+    """Aggregates and findings of the range check; the row count is added by the caller."""
+    aggs, structs = [], []
     for i, (c, (lo, hi)) in enumerate(bounds.items()):
         x = _numeric(df, c)
         aggs.append(F.count_if((x < lo) | (x > hi)).alias(f"_o{i}"))
-    agg = _grouped(df, by, *aggs)
-    structs = []
-    for i, c in enumerate(bounds):
         n = F.col(f"_o{i}")
         pct = F.when(F.col("_rows") > 0, n * 100.0 / F.col("_rows")).otherwise(F.lit(0.0))
         sev = F.when(pct > 5, "error").when(n > 0, "warning").otherwise("info")
         structs += [finding("range", c, "out_of_range_count", n, sev),
                     finding("range", c, "out_of_range_percent", pct, sev)]
-    return _explode(agg, by, structs)
+    return aggs, structs
+
+
+def range_check(df: DataFrame, bounds: dict | None = None, by: list[str] | None = None) -> DataFrame:
+    """Share of numbers outside inclusive bounds; over 5% is an error, any a warning."""
+    by = by or []
+    aggs, structs = _range_parts(df, bounds or spec.RANGE_BOUNDS)
+    return _explode(_grouped(df, by, F.count(F.lit(1)).alias(ROWS), *aggs), by, structs)
 
 
 def cardinality_check(df: DataFrame, columns: list[str] | None = None, by: list[str] | None = None,
@@ -148,16 +173,20 @@ def cardinality_check(df: DataFrame, columns: list[str] | None = None, by: list[
                          sev.alias("severity"))
 
 
-def class_balance(df: DataFrame, label: str = "Churn", by: list[str] | None = None) -> DataFrame:
-    """Positive share among known labels; warns below 0.1 or above 0.9."""
-    by = by or []
-    y = C.yes_no_label(label)
-    agg = _grouped(df, by, F.avg(y.cast("double")).alias("_rate"))
+def _balance_parts(label: str) -> tuple[list[Column], list[Column]]:
+    aggs = [F.avg(C.yes_no_label(label).cast("double")).alias("_rate")]
     rate = F.col("_rate")
     sev = F.when(rate.isNull(), "info").when((rate < 0.1) | (rate > 0.9), "warning").otherwise("info")
     severe = F.when(rate.isNull(), F.lit(None)).when((rate < 0.05) | (rate > 0.95), 1.0).otherwise(0.0)
-    return _explode(agg, by, [finding("balance", label, "churn_rate", rate, sev),
-                              finding("balance", label, "severe_imbalance", severe, sev)])
+    return aggs, [finding("balance", label, "churn_rate", rate, sev),
+                  finding("balance", label, "severe_imbalance", severe, sev)]
+
+
+def class_balance(df: DataFrame, label: str = "Churn", by: list[str] | None = None) -> DataFrame:
+    """Positive share among known labels; warns below 0.1 or above 0.9."""
+    by = by or []
+    aggs, structs = _balance_parts(label)
+    return _explode(_grouped(df, by, *aggs), by, structs)
 
 
 def iqr_outliers(df: DataFrame, columns: list[str] | None = None, by: list[str] | None = None,
@@ -204,8 +233,7 @@ def validate_extract(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     findings = groups.select(*by, F.explode(F.array(*schema_structs)).alias("_f")) \
         .select(*by, *[f"_f.{f}" for f in FINDING_FIELDS])
     if not any(r[4] == "error" for r in schema):
-        parts = [check_castable(df, by=by), null_profile(df, by=by), duplicate_profile(df, by=by),
-                 range_check(df, by=by), cardinality_check(df, by=by), class_balance(df, by=by),
+        parts = [row_checks(df, by=by), duplicate_profile(df, by=by), cardinality_check(df, by=by),
                  iqr_outliers(df, by=by)]
         for p in parts:
             findings = findings.unionByName(p)

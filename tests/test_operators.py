@@ -165,3 +165,28 @@ def test_label_codes_treat_null_as_category_and_unseen_as_minus_one(spark):
     assert vocab == {"c": {"a": 0, "b": 1, "nan": 2}}
     apply = spark.createDataFrame([("a",), (None,), ("z",)], "c string")
     assert [r.c_code for r in FE.apply_label_codes(apply, vocab).collect()] == [0, 2, -1]
+
+
+def test_fused_row_checks_equal_separate_checks(spark, tiny):
+    from attrition.operators import quality as Q
+    from attrition.sources import tables
+
+    df = tables.extracts(spark, tiny)
+    by = ["snapshot_at"]
+    fused = Q.row_checks(df, by)
+    separate = Q.check_castable(df, by=by).unionByName(Q.null_profile(df, by=by)) \
+        .unionByName(Q.range_check(df, by=by)).unionByName(Q.class_balance(df, by=by))
+    key = lambda r: (str(r.snapshot_at), r.check, str(r.column), r.metric)
+    assert sorted(map(tuple, fused.collect()), key=str) == sorted(map(tuple, separate.collect()), key=str)
+
+
+def test_approx_profile_close_to_exact(spark, tiny):
+    from attrition.operators import profile as P
+    from attrition.sources import tables
+
+    df = tables.extracts(spark, tiny)
+    approx = {r.column: r for r in P.approx_profile(df).collect()}
+    for c in df.columns:
+        exact = df.where(F.col(c).isNotNull()).select(c).distinct().count()
+        assert abs(approx[c].distinct_estimate - exact) <= 0.05 * exact
+        assert approx[c].null_count == df.where(F.col(c).isNull()).count()
