@@ -159,16 +159,21 @@ def _folds(prep: Prepared, k: int = 5, seed: int = 7) -> DataFrame:
     return SP.stratified_folds(prep.part("train"), KEY, "label", k, seed).cache()
 
 
-def cv_score(family: str, folded: DataFrame, params: dict | None, k: int = 5) -> list[tuple[int, int, float]]:
-    """(fold, rows, weighted F1) of a setting fitted on the other folds."""
-    out = []
-    for f in range(k):
+def cv_score(family: str, folded: DataFrame, params: dict | None, k: int = 5,
+             parallelism: int = 5) -> list[tuple[int, int, float]]:
+    """(fold, rows, weighted F1) of a setting fitted on the other folds; folds are fitted
+    concurrently from driver threads, each fit being a distributed Spark job."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(f: int) -> tuple[int, int, float]:
         train = folded.where(F.col("fold") != f)
         test = folded.where(F.col("fold") == f)
         model = MD.fit(family, train, MODEL_FEATURES, params)
         scored = model.score(test, ["label"])
-        out.append((f, test.count(), _weighted_f1(scored)))
-    return out
+        return f, test.count(), _weighted_f1(scored)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
+        return sorted(pool.map(one, range(k)))
 
 
 def cross_validate(spark: SparkSession, root: str, families: list[str] | None = None) -> DataFrame:
@@ -184,7 +189,7 @@ def cross_validate(spark: SparkSession, root: str, families: list[str] | None =
     return spark.createDataFrame(rows, "family string, fold int, n_rows long, weighted_f1 double")
 
 
-def tune_models(spark: SparkSession, root: str, n_trials: int = 3, max_seconds: float = 3600.0,
+def tune_models(spark: SparkSession, root: str, n_trials: int = 2, max_seconds: float = 3600.0,
                 seed: int = 42, out: str | None = None) -> DataFrame:
     """Random search per family scored by five-fold stratified weighted F1; every trial is recorded,
     and the best setting of each family is refitted on the whole train split and saved."""
