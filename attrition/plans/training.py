@@ -217,7 +217,13 @@ def tune_models(spark: SparkSession, root: str, n_trials: int = 2, max_seconds:
             rows.append((tr[0], tr[1], tr[2], tr[3], tr[4], best is not None and tr[1] == best[1]))
         if best is not None:
             model = MD.fit(family, prep.part("train"), MODEL_FEATURES, best[5])
-            save_model(spark, os.path.join(out, "models", family), model, prep.vocab)
+            stamp = dt.datetime.now(dt.timezone.utc)
+            model_id = f"{family}_{stamp:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:6]}"
+            path = os.path.join(registry_path(spark, root), "models", model_id)
+            save_model(spark, path, model, prep.vocab)
+            append_run_log(spark, registry_path(spark, root), [(
+                model_id, f"retention_{family}_tuned", family, "staging", stamp.replace(tzinfo=None),
+                {"f1_score": float(best[3])}, best[2], MODEL_FEATURES, "tune_models", path, False)])
     schema = "family string, trial_number int, params map<string,string>, value double, state string, best boolean"
     result = spark.createDataFrame(rows, schema)
     files.append_table(result, os.path.join(out, "trials"))
@@ -255,6 +261,16 @@ def registry_path(spark: SparkSession, root: str) -> str:
     return workspace(spark, "registry", dataset_tag(root))
 
 
+RUN_LOG_SCHEMA = ("model_id string, model_name string, model_type string, stage string, registered_at timestamp, "
+                  "performance_metrics map<string,double>, hyperparameters map<string,string>, "
+                  "feature_columns array<string>, created_by string, path string, selected boolean")
+
+
+def append_run_log(spark: SparkSession, registry: str, rows: list[tuple]) -> None:
+    """Append run-log rows (one per registered model) to the registry."""
+    files.append_table(spark.createDataFrame(rows, RUN_LOG_SCHEMA), os.path.join(registry, "run_log"))
+
+
 def train_and_register(spark: SparkSession, root: str, families: list[str] | None = None,
                        registry: str | None = None) -> DataFrame:
     """Fit every family on the train split, evaluate on the test split, gate, select and register."""
@@ -284,11 +300,7 @@ def train_and_register(spark: SparkSession, root: str, families: list[str] | Non
                  MD.params_text(MD.default_params(fam)), MODEL_FEATURES, "train_and_register", path,
                  best is not None and mid == best[1])
                 for fam, mid, met, gate, path in results]
-    log = spark.createDataFrame(log_rows, "model_id string, model_name string, model_type string, stage string, "
-                                          "registered_at timestamp, performance_metrics map<string,double>, "
-                                          "hyperparameters map<string,string>, feature_columns array<string>, "
-                                          "created_by string, path string, selected boolean")
-    files.append_table(log, os.path.join(registry, "run_log"))
+    append_run_log(spark, registry, log_rows)
     data = [(fam, n_train, n_test, met["accuracy"], met["precision"], met["recall"], met["f1_score"],
              met["roc_auc"], gate, best is not None and mid == best[1]) for fam, mid, met, gate, path in results]
     return spark.createDataFrame(data, "model_type string, n_train long, n_test long, accuracy double, "
