@@ -189,7 +189,7 @@ def cross_validate(spark: SparkSession, root: str, families: list[str] | None =
     return spark.createDataFrame(rows, "family string, fold int, n_rows long, weighted_f1 double")
 
 
-def tune_models(spark: SparkSession, root: str, n_trials: int = 2, max_seconds: float = 3600.0,
+def tune_models(spark: SparkSession, root: str, n_trials: int = 2, max_seconds: float = 240.0,
                 seed: int = 42, out: str | None = None) -> DataFrame:
     """Random search per family scored by five-fold stratified weighted F1; every trial is recorded,
     and the best setting of each family is refitted on the whole train split and saved."""
