@@ -91,9 +91,12 @@ def roc_auc(scored: DataFrame, by: list[str], label: str = "label", score: str =
 def classification_metrics(scored: DataFrame, by: list[str], label: str = "label",
                            prediction: str = "prediction", score: str = "score") -> DataFrame:
     """(by..., n, accuracy, precision, recall, f1_score, roc_auc) with weighted averages."""
+    if not by:
+        whole = scored.withColumn("_all", F.lit(1))
+        return classification_metrics(whole, ["_all"], label, prediction, score).drop("_all")
     metrics = weighted_metrics(per_class(scored, by, label, prediction), by)
     auc = roc_auc(scored, by, label, score).select(*by, F.col("auc").alias("roc_auc"))
-    return metrics.join(auc, by, "left") if by else metrics.crossJoin(auc)
+    return metrics.join(auc, by, "left")
 
 
 def class_report(scored: DataFrame, by: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -103,6 +103,7 @@ def test_exact_quantiles_match_numpy_and_ignore_partitioning(spark):
 
 def test_rate_limit_greedy_scan(spark):
     t0 = dt.datetime(2025, 1, 1, 9, 0)
+    # Alerts made up for the test.
     rows = [(f"a{i}", "THRESHOLD_BREACH", "HIGH", "t", "m", t0 + dt.timedelta(minutes=m), "src", None)
             for i, m in enumerate([0, 10, 15, 20, 31])]
     # An alert below the minimum severity in the middle is never sent and starts no clock.
