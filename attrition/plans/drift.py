@@ -79,8 +79,8 @@ def monitor_drift_cycle(spark: SparkSession, root: str, out: str | None = None)
         D.K.frequencies(d.baseline, d.numeric, value_type="double").withColumn("value", F.col("value").cast("string")))
     files.write_table(baseline_freq.coalesce(1), os.path.join(out, "baseline_frequencies"))
     table_path = os.path.join(out, "drift_table")
-    files.write_table(D.drift_table(d), table_path, partition_by=None, mode="append")
-    table = spark.read.parquet(table_path)
+    files.append_history(D.drift_table(d), table_path, spec.SNAPSHOT)
+    table = spark.read.parquet(table_path).drop("date")
     summary = D.drift_dataset(table, by=[spec.SNAPSHOT])
     alerts = summary.where("dataset_drift").select(
         F.concat(F.lit("DATA_DRIFT_"), F.unix_seconds(spec.SNAPSHOT).cast("string")).alias("id"),
@@ -90,7 +90,7 @@ def monitor_drift_cycle(spark: SparkSession, root: str, out: str | None = None)
         F.col(spec.SNAPSHOT).alias("timestamp"), F.lit("data_drift_monitor").alias("source"),
         F.create_map().cast("map<string,string>").alias("metadata"))
     decided = AL.alert_rate_limit(AL.alert_rules(alerts, "MEDIUM", distinct=False))
-    files.append_table(decided.where("sent"), os.path.join(out, "alerts"))
+    files.append_history(decided.where("sent"), os.path.join(out, "alerts"), "timestamp")
     sent = decided.select(F.col("timestamp").alias(spec.SNAPSHOT), F.col("sent").alias("alert_sent"))
     return summary.join(sent, spec.SNAPSHOT, "left").select(
         spec.SNAPSHOT, "n_columns", "n_drifted", "drift_share", "dataset_drift", "severity",

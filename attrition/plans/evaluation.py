@@ -118,8 +118,8 @@ def monitor_performance_cycle(spark: SparkSession, root: str, out: str | None =
     daily = performance_by_period(spark, root)
     history = daily.select(F.col("model_id").alias("model_version"), F.col("window_start").alias("timestamp"),
                            *spec.METRICS, "data_size")
-    files.append_table(history, os.path.join(out, "metric_history"))
-    history = spark.read.parquet(os.path.join(out, "metric_history"))
+    files.append_history(history, os.path.join(out, "metric_history"), "timestamp")
+    history = spark.read.parquet(os.path.join(out, "metric_history")).drop("date")
     breaches = M.threshold_breach(history)
     drops = M.relative_degradation(history)
     alerts = M.create_alerts(breaches, drops)
@@ -130,8 +130,8 @@ def monitor_performance_cycle(spark: SparkSession, root: str, out: str | None =
         F.col("model_version").alias("model_id"), F.col("timestamp").alias("window_start"), "metric_name",
         "finding")
     decided = AL.alert_rate_limit(AL.alert_rules(staged, "MEDIUM", distinct=False), limits={"MODEL_DEGRADATION": 60})
-    files.append_table(decided.drop("metadata"), os.path.join(out, "alerts"))
-    decided = spark.read.parquet(os.path.join(out, "alerts"))
+    files.append_history(decided.drop("metadata"), os.path.join(out, "alerts"), "timestamp")
+    decided = spark.read.parquet(os.path.join(out, "alerts")).drop("date")
     values = breaches.select(F.col("model_version").alias("model_id"), F.col("timestamp").alias("window_start"),
                              "metric_name", F.lit("THRESHOLD_BREACH").alias("finding"), "current_value",
                              "threshold_value") \

@@ -72,6 +72,11 @@ class Prepared:
     def part(self, name: str) -> DataFrame:
         return self.frame.where(F.col("split") == name)
 
+    @staticmethod
+    def read(spark: SparkSession, out: str, name: str) -> DataFrame:
+        """A split written by ``prepare_training_splits`` under ``out``."""
+        return files.read_split(spark, os.path.join(out, "features"), name)
+
 
 def prepare_training_splits(spark: SparkSession, root: str, seed: int = 42, out: str | None = None) -> DataFrame:
     """Stratified seeded train / validation / test split of the labelled extracts.

@@ -67,3 +67,13 @@ def read_predictions(spark: SparkSession, path: str, schema, fmt: str = "parquet
 
 def with_month(df: DataFrame, ts: str, name: str = "snapshot_month") -> DataFrame:
     return df.withColumn(name, F.date_format(C.col(ts), "yyyy-MM"))
+
+
+def read_split(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One split of a table written partitioned by ``split`` (the filter prunes partitions)."""
+    return spark.read.parquet(path).where(F.col("split") == name)
+
+
+def append_history(df: DataFrame, path: str, ts: str) -> str:
+    """Append monitoring records (metrics, drift tables, alerts) partitioned by their UTC date."""
+    return append_table(df.withColumn("date", F.date_format(F.col(ts), "yyyy-MM-dd")), path, ["date"])
