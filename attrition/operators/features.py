@@ -35,22 +35,28 @@ def fit_label_codes(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return vocab.select("column", "value", rank.cast("int").alias("code"))
 
 
-def vocabulary(codes: DataFrame) -> dict[str, dict[str, int]]:
-    """Collect a fitted vocabulary (bounded by the number of categories)."""
+def vocabulary(codes: DataFrame, limit: int = MAP_LITERAL_LIMIT):
+    """A fitted vocabulary as a dict when it has at most ``limit`` entries (counted first),
+    otherwise the (column, value, code) DataFrame itself, applied by joins."""
+    if codes.count() > limit:
+        return codes
     out: dict[str, dict[str, int]] = {}
     for r in codes.collect():
         out.setdefault(r["column"], {})[r["value"]] = int(r["code"])
     return out
 
 
-def apply_label_codes(df: DataFrame, vocab: dict[str, dict[str, int]], suffix: str = "_code") -> DataFrame:
-    """Add ``<column><suffix>``: the fitted code of the exact text, -1 when unseen."""
-    size = sum(len(v) for v in vocab.values())
-    if size > MAP_LITERAL_LIMIT:
+def apply_label_codes(df: DataFrame, vocab, suffix: str = "_code") -> DataFrame:
+    """Add ``<column><suffix>``: the fitted code of the exact text, -1 when unseen.
+
+    A small vocabulary is applied as map literals (no shuffle); a large one, given
+    as a DataFrame, is joined column by column.
+    """
+    if isinstance(vocab, DataFrame):
         out = df
-        spark = df.sparkSession
-        for c, mapping in vocab.items():
-            table = spark.createDataFrame(list(mapping.items()), f"_v string, {c}{suffix} int")
+        for c in [r[0] for r in vocab.select("column").distinct().collect()]:
+            table = vocab.where(F.col("column") == c).select(F.col("value").alias("_v"),
+                                                             F.col("code").alias(f"{c}{suffix}"))
             out = out.join(table, F.coalesce(F.col(c), F.lit(MISSING_TOKEN)) == F.col("_v"), "left").drop("_v") \
                 .withColumn(f"{c}{suffix}", F.coalesce(F.col(f"{c}{suffix}"), F.lit(-1)))
         return out

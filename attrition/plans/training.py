@@ -116,15 +116,23 @@ def _train_and_score(spark: SparkSession, root: str, family: str, out: str | Non
     return model.score(prep.part("test"), [*KEY, "label"])
 
 
-def save_model(spark: SparkSession, path: str, model: MD.FittedModel, vocab: dict) -> str:
+def save_model(spark: SparkSession, path: str, model: MD.FittedModel, vocab) -> str:
+    """Save a fitted model with its category codes (a JSON map, or a table when large)."""
     model.save(os.path.join(path, "model"))
-    spark.createDataFrame([(json.dumps(vocab),)], "vocab string").coalesce(1).write.mode("overwrite") \
+    if isinstance(vocab, DataFrame):
+        vocab.write.mode("overwrite").parquet(os.path.join(path, "feature_codes"))
+        state = {"table": True}
+    else:
+        state = vocab
+    spark.createDataFrame([(json.dumps(state),)], "vocab string").coalesce(1).write.mode("overwrite") \
         .json(os.path.join(path, "feature_state"))
     return path
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[MD.FittedModel, dict]:
+def load_model(spark: SparkSession, path: str) -> tuple[MD.FittedModel, object]:
     vocab = json.loads(spark.read.json(os.path.join(path, "feature_state")).first()["vocab"])
+    if vocab == {"table": True}:
+        vocab = spark.read.parquet(os.path.join(path, "feature_codes"))
     return MD.FittedModel.load(spark, os.path.join(path, "model")), vocab
 
 

@@ -191,3 +191,16 @@ def test_approx_profile_close_to_exact(spark, tiny):
         exact = df.where(F.col(c).isNotNull()).select(c).distinct().count()
         assert abs(approx[c].distinct_estimate - exact) <= 0.05 * exact
         assert approx[c].null_count == df.where(F.col(c).isNull()).count()
+
+
+def test_large_vocabulary_join_path_equals_literal_path(spark):
+    fit = spark.createDataFrame([("b", "x"), ("a", None), ("c", "y")], "c string, d string")
+    codes = FE.fit_label_codes(fit, ["c", "d"])
+    small = FE.vocabulary(codes)
+    large = FE.vocabulary(codes, limit=1)
+    assert isinstance(small, dict) and not isinstance(large, dict)
+    rows = spark.createDataFrame([("a", "y"), (None, None), ("z", "x")], "c string, d string")
+    key = lambda r: (str(r.c), str(r.d))
+    got_small = sorted(((r.c, r.d, r.c_code, r.d_code) for r in FE.apply_label_codes(rows, small).collect()), key=str)
+    got_large = sorted(((r.c, r.d, r.c_code, r.d_code) for r in FE.apply_label_codes(rows, large).collect()), key=str)
+    assert got_small == got_large
