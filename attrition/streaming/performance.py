@@ -20,7 +20,7 @@ from attrition.operators import evaluate as E
 from attrition.operators import monitor as M
 from attrition.operators import scoring as SC
 from attrition.sources.tables import OUTCOME_SCHEMA, PREDICTION_SCHEMA
-from attrition.streaming.common import exists, file_stream, overwrite_partitions, write_batch
+from attrition.streaming.common import child_names, exists, file_stream, overwrite_partitions, write_batch
 
 
 def _raw(spark: SparkSession, out: str, name: str, schema) -> DataFrame:
@@ -91,6 +91,6 @@ RESULT_SCHEMA = ("model_id string, window_start timestamp, data_size long, accur
 
 def read_performance(spark: SparkSession, out: str) -> DataFrame:
     path = os.path.join(out, "result")
-    if not exists(spark, path) or not [p for p in os.listdir(path) if p.startswith("day=")]:
+    if not [name for name in child_names(spark, path) if name.startswith("day=")]:
         return spark.createDataFrame([], RESULT_SCHEMA)
     return spark.read.parquet(path).select("model_id", "window_start", "data_size", *spec.METRICS)
