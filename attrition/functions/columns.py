@@ -118,10 +118,25 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return comparable.dropDuplicates().withColumns({m: F.map_from_entries(m) for m in maps})
 
 
+def utc_trunc(unit: str, ts: str | Column) -> Column:
+    """Truncate a timestamp to the start of its UTC ``unit`` (day, month...), whatever the
+    session time zone is."""
+    local = col(ts).cast("timestamp_ntz")
+    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+    start = F.date_trunc(unit, utc_wall).cast("timestamp_ntz")
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), start).cast("timestamp")
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """Hour of the day in UTC, whatever the session time zone is."""
+    return F.hour(F.convert_timezone(F.current_timezone(), F.lit("UTC"), col(ts).cast("timestamp_ntz")))
+
+
 def day_start(ts: str | Column) -> Column:
-    """Start of the UTC calendar day as a timestamp (session zone must be UTC)."""
-    return F.date_trunc("day", col(ts))
+    """Start of the UTC calendar day as a timestamp."""
+    return utc_trunc("day", ts)
 
 
 def month_start(ts: str | Column) -> Column:
-    return F.date_trunc("month", col(ts))
+    """Start of the UTC calendar month as a timestamp."""
+    return utc_trunc("month", ts)
