@@ -204,3 +204,23 @@ def test_large_vocabulary_join_path_equals_literal_path(spark):
     got_small = sorted(((r.c, r.d, r.c_code, r.d_code) for r in FE.apply_label_codes(rows, small).collect()), key=str)
     got_large = sorted(((r.c, r.d, r.c_code, r.d_code) for r in FE.apply_label_codes(rows, large).collect()), key=str)
     assert got_small == got_large
+
+
+def test_daily_groups_use_utc_whatever_the_session_zone(spark):
+    from attrition.operators import scoring as SC
+
+    # Predictions made up for the test: one just before and one just after UTC midnight.
+    rows = spark.sql("""SELECT * FROM VALUES
+        (1L, 'c1', 'm', timestamp'2025-03-01 23:30:00', timestamp'2025-03-01 23:30:00', 'batch', 1, 0.3D, 0.7D),
+        (2L, 'c2', 'm', timestamp'2025-03-02 00:30:00', timestamp'2025-03-02 00:30:00', 'batch', 0, 0.8D, 0.2D)
+        AS t(prediction_id, customerID, model_id, scored_at, logged_at, channel, prediction,
+             probability_class_0, probability_class_1)""")
+    expected = sorted(r.total for r in SC.prediction_summary(rows).collect())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        days = SC.prediction_summary(rows).select(F.unix_seconds("day").alias("d"), "total").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(r.total for r in days) == expected == [1, 1]
+    assert sorted(r.d % 86400 for r in days) == [0, 0]
