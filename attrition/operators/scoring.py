@@ -28,20 +28,30 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
                 F.col("_best.reported_at").alias("reported_at"), F.col("n_reports").cast("long"))
 
 
-def scored_outcomes(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
+def scored_outcomes(predictions: DataFrame, outcomes: DataFrame, hot_share: float = 0.01) -> DataFrame:
     """Each prediction with the resolved outcome of its customer for the month it was scored.
 
-    A sort-merge join on (customer_id, month). The outcome side has one row per
-    key, so a hot customer (such as a monitoring probe) only enlarges the
-    prediction side; adaptive execution splits such a skewed partition.
+    Customers holding more than ``hot_share`` of the predictions (at most
+    1 / hot_share of them, such as a monitoring probe) are joined against a
+    broadcast of only their own outcome rows; all other customers take the
+    shuffle join, whose outcome side has one row per key.
     """
     preds = distinct_predictions(predictions).select(
         "prediction_id", F.upper(C.strip("customerID")).alias("customer_id"), "model_id", "scored_at",
         C.month_start("scored_at").alias("period_start"), "prediction",
         F.col("probability_class_1").alias("score"), F.col("probability_class_0").alias("score_0"))
     labels = latest_outcomes(outcomes).select("customer_id", "period_start", "label")
-    return preds.join(labels, ["customer_id", "period_start"]).select(
-        "prediction_id", "customer_id", "model_id", "scored_at", "label", "prediction", "score", "score_0")
+    keys = ["customer_id", "period_start"]
+    per_key = preds.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = per_key.agg(F.sum("_n")).first()[0] or 0
+    hot = [r[0] for r in per_key.where(F.col("_n") > F.lit(hot_share * total)).select("customer_id").collect()]
+    columns = ["prediction_id", "customer_id", "model_id", "scored_at", "label", "prediction", "score", "score_0"]
+    if not hot:
+        return preds.join(labels, keys).select(*columns)
+    is_hot = F.col("customer_id").isin(hot)
+    hot_part = preds.where(is_hot).join(F.broadcast(labels.where(is_hot)), keys)
+    cold_part = preds.where(~is_hot).join(labels.where(~is_hot), keys)
+    return hot_part.select(*columns).unionByName(cold_part.select(*columns))
 
 
 def risk_labels(predictions: DataFrame) -> DataFrame:
