@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import exact_copies, packing, repeats, token_files, toxicity
+from attrition.llm import contamination, exact_copies, packing, quality, repeats, token_files, toxicity
 from attrition.session import run_folder
 
 
@@ -48,3 +48,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages to cut because an earlier document holds them already, with their offsets."""
     return repeats.repeated_passages(table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark questions that documents hold, word for word or with other values."""
+    return contamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade every document: 0 junk, 1 readable but toxic, 2 good; keep those likely to reach 1."""
+    labels = table(spark, folder, "labels")
+    grades = labels.select("doc_id", F.when(F.col("quality") == 0, 0).otherwise(2 - F.col("toxic")).alias("grade"))
+    docs = table(spark, folder, "documents")
+    return quality.grade_texts(docs, quality.fit_grades(docs, grades))
