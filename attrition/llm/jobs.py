@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import contamination, exact_copies, packing, quality, repeats, token_files, toxicity
+from attrition.llm import contamination, exact_copies, licences, near_copies, packing, quality, repeats, token_files, toxicity
 from attrition.session import run_folder
 
 
@@ -61,3 +61,14 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     grades = labels.select("doc_id", F.when(F.col("quality") == 0, 0).otherwise(2 - F.col("toxic")).alias("grade"))
     docs = table(spark, folder, "documents")
     return quality.grade_texts(docs, quality.fit_grades(docs, grades))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs of all documents that state a licence, with its family."""
+    docs = table(spark, folder, "documents")
+    return licences.find_licences(docs, *licences.fit_licences(docs))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles, through links."""
+    return near_copies.near_copy_groups(table(spark, folder, "documents"), width=4, threshold=85)
