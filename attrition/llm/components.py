@@ -11,17 +11,22 @@ from attrition.llm.text import reliable
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows (node, component) from links (a, b); the smallest node names the component.
 
-    Each round gives every node the smallest label among its neighbours and
-    then the label of its label, so labels travel ever longer ways. Minima are
-    taken before the shuffle, so a node with many links costs one row per task.
+    Each round gives every node, and the node that names its component, the
+    smallest label among its neighbours and then the label of that label, so
+    the rounds grow with the logarithm of the longest way. Minima are taken
+    before the shuffle, so a node with many links costs one row per task.
     """
     both = reliable(links.where("a != b").select("a", "b").union(links.where("a != b").select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = reliable(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select("node", F.least("node", "least").alias("component")))
     while True:
-        near = both.join(labels.select(F.col("node").alias("b"), F.col("component").alias("other")), "b").groupBy(F.col("a").alias("node")).agg(F.min("other").alias("other"))
+        other = F.col("component").alias("other")
+        seen = both.join(labels.select(F.col("node").alias("b"), other), "b").groupBy("a").agg(F.min("other").alias("other")).withColumnRenamed("a", "node")
+        # A smaller label also goes to the node that names the component so far, and so to all of it.
+        named = labels.join(seen, "node").select("component", "other").groupBy(F.col("component").alias("node")).agg(F.min("other").alias("other"))
+        near = seen.union(named).groupBy("node").agg(F.min("other").alias("other"))
         better = labels.join(near, "node").select("node", F.least("component", "other").alias("component"), F.col("component").alias("before"))
         jump = better.select(F.col("node").alias("component"), F.col("component").alias("further"))
-        new = reliable(better.join(jump, "component", "left").select("node", F.coalesce("further", "component").alias("component"), "before"))
+        new = reliable(better.join(jump, "component").select("node", F.col("further").alias("component"), "before"))
         labels = new.select("node", "component")
         if new.where("component != before").isEmpty():
             return labels

@@ -194,24 +194,19 @@ class SignatureTree:
             self.parent[i] = i = self.parent[self.parent[i]]
         return i
 
-    def join(self, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-        """Connect linked sets; return the links that connected something new."""
-        new = []
+    def join(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Connect linked sets."""
         for x, y in zip(a.tolist(), b.tolist()):
             p, q = self.root(x), self.root(y)
-            if p != q:
-                self.parent[max(p, q)] = min(p, q)
-                new.append((x, y))
-        return new
+            self.parent[max(p, q)] = min(p, q)
 
     def links(self) -> list[tuple[int, int]]:
-        """Links that connect all sets connected by any links."""
+        """Connect all linked sets; return a link from each to the first of its component."""
         n = len(self.size)
-        out = []
         # Neighbours and the first set connect most groups of copies at once.
         for a, b in ((np.arange(n - 1), np.arange(1, n)), (np.zeros(n - 1, np.int64), np.arange(1, n))):
             linked = self.may_link(0, a, b)
-            out += self.join(a[linked], b[linked])
+            self.join(a[linked], b[linked])
         level = len(self.low) - 1
         a = b = np.zeros(1, np.int64)
         while level:
@@ -228,7 +223,8 @@ class SignatureTree:
             a, b = a[open_pair], b[open_pair]
             ok = self.may_link(level, a, b)
             a, b = a[ok], b[ok]
-        return out + self.join(a, b)
+        self.join(a, b)
+        return [(self.root(i), i) for i in range(n) if self.root(i) != i]
 
 
 def tree_links(rows: DataFrame, threshold: int) -> DataFrame:
