@@ -50,7 +50,7 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - scores[:, None], -30, 30)))
 
 
-def fit_grades(docs: DataFrame, grades: DataFrame, max_examples: int = 5_000, steps: int = 400, decay: float = 1e-6) -> OrdinalModel:
+def fit_grades(docs: DataFrame, grades: DataFrame, max_examples: int = 3_000, steps: int = 400, decay: float = 1e-6) -> OrdinalModel:
     """Fit on at most ``max_examples`` graded documents, chosen by a hash of their id.
 
     ``grades`` has doc_id and grade, integers from 0. Rows with a null are left
