@@ -94,7 +94,7 @@ def null_profile(df: DataFrame, required: list[str] | None = None, by: list[str]
                  columns: list[str] | None = None) -> DataFrame:
     """NULL (or NaN) counts and percents per column, plus the share of missing cells."""
     by = by or []
-    columns = columns or [c for c in df.columns if c not in by]
+    columns = columns or df.columns
     aggs, structs = _null_parts(df, columns, set(required or spec.REQUIRED_COLUMNS))
     return _explode(_grouped(df, by, F.count(F.lit(1)).alias(ROWS), *aggs), by, structs)
 
@@ -102,7 +102,7 @@ def null_profile(df: DataFrame, required: list[str] | None = None, by: list[str]
 def row_checks(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Castable, missing, range and balance findings from one aggregation pass."""
     by = by or []
-    columns = [c for c in df.columns if c not in by]
+    columns = df.columns
     parts = [_castable_parts(df, spec.NUMERIC_COLUMNS),
              _null_parts(df, columns, set(spec.REQUIRED_COLUMNS)),
              _range_parts(df, spec.RANGE_BOUNDS),
@@ -177,7 +177,7 @@ def _balance_parts(label: str) -> tuple[list[Column], list[Column]]:
     aggs = [F.avg(C.yes_no_label(label).cast("double")).alias("_rate")]
     rate = F.col("_rate")
     sev = F.when(rate.isNull(), "info").when((rate < 0.1) | (rate > 0.9), "warning").otherwise("info")
-    severe = F.when(rate.isNull(), F.lit(None)).when((rate < 0.05) | (rate > 0.95), 1.0).otherwise(0.0)
+    severe = F.when((rate < 0.05) | (rate > 0.95), 1.0).otherwise(0.0)
     return aggs, [finding("balance", label, "churn_rate", rate, sev),
                   finding("balance", label, "severe_imbalance", severe, sev)]
 

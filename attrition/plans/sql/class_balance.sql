@@ -4,6 +4,6 @@ r AS (SELECT avg(v) AS rate FROM y)
 SELECT 'balance' AS "check", 'Churn' AS "column", 'churn_rate' AS metric, rate AS value,
   CASE WHEN rate IS NULL THEN 'info' WHEN rate < 0.1 OR rate > 0.9 THEN 'warning' ELSE 'info' END AS severity FROM r
 UNION ALL
-SELECT 'balance', 'Churn', 'severe_imbalance', CASE WHEN rate IS NULL THEN NULL WHEN rate < 0.05 OR rate > 0.95
+SELECT 'balance', 'Churn', 'severe_imbalance', CASE WHEN rate < 0.05 OR rate > 0.95
     THEN 1.0 ELSE 0.0 END,
   CASE WHEN rate IS NULL THEN 'info' WHEN rate < 0.1 OR rate > 0.9 THEN 'warning' ELSE 'info' END FROM r

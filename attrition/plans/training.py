@@ -10,10 +10,10 @@ selected model instead of retraining.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import json
 import os
 import random
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,8 +168,14 @@ def _weighted_f1(scored: DataFrame) -> float:
     return float(row["f1_score"]) if row else 0.0
 
 
+ROWS_PER_PARTITION = 20_000
+LOG = logging.getLogger(__name__)
+
+
 def _folds(prep: Prepared, k: int = 5, seed: int = 7) -> DataFrame:
-    return SP.stratified_folds(prep.part("train"), KEY, "label", k, seed).cache()
+    """Rows with their fold, cached; a small training set lies in few partitions, since each costs every boosting round."""
+    folded = SP.stratified_folds(prep.part("train"), KEY, "label", k, seed)
+    return folded.coalesce(max(2, prep.part("train").count() // ROWS_PER_PARTITION)).cache()
 
 
 def cv_score(family: str, folded: DataFrame, params: dict | None, k: int = 5,
@@ -202,26 +208,26 @@ def cross_validate(spark: SparkSession, root: str, families: list[str] | None =
     return spark.createDataFrame(rows, "family string, fold int, n_rows long, weighted_f1 double")
 
 
-def tune_models(spark: SparkSession, root: str, n_trials: int = 2, max_seconds: float = 240.0,
+def tune_models(spark: SparkSession, root: str, n_trials: int = 2,
                 seed: int = 42, out: str | None = None) -> DataFrame:
     """Random search per family scored by five-fold stratified weighted F1; every trial is recorded,
-    and the best setting of each family is refitted on the whole train split and saved."""
+    and the best setting of each family is refitted on the whole train split and saved.
+
+    The number of trials is fixed, so a seed gives the same trials on any machine."""
     out = out or run_folder(spark, "tune_models")
     prep = Prepared(spark, root)
     folded = _folds(prep)
     rng = random.Random(seed)
     rows = []
     for family in TUNED_FAMILIES:
-        start = time.time()
         trials = []
         for t in range(n_trials):
-            if time.time() - start > max_seconds:
-                break
             params = MD.sample_params(family, rng)
             try:
                 scores = cv_score(family, folded, params)
                 value, state = sum(s for _, _, s in scores) / len(scores), "COMPLETE"
             except Exception:
+                LOG.exception("trial %d of %s failed with %s", t, family, params)
                 value, state = None, "FAIL"
             trials.append((family, t, MD.params_text(params), value, state, params))
         done = [tr for tr in trials if tr[3] is not None]

@@ -224,3 +224,21 @@ def test_daily_groups_use_utc_whatever_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert sorted(r.total for r in days) == expected == [1, 1]
     assert sorted(r.d % 86400 for r in days) == [0, 0]
+
+
+def test_repeated_run_in_two_files_counts_once(spark):
+    """One registry row, made up for the test, read from two files."""
+    row = dict(model_id="m1", stage="staging", model_name="n", model_type="svm", registered_at=None, experiment_name=None, performance_metrics={"accuracy": 0.9},
+               metrics=None, hyperparameters={"C": "1"}, feature_columns=["a"], created_by=None, description=None)
+    schema = "model_id string, stage string, model_name string, model_type string, registered_at timestamp, experiment_name string, " \
+             "performance_metrics map<string,double>, metrics map<string,double>, hyperparameters map<string,string>, feature_columns array<string>, " \
+             "created_by string, description string, source_file string"
+    from attrition.operators.runs import normalise_run_log
+    runs = spark.createDataFrame([{**row, "source_file": f} for f in ("one", "two")], schema)
+    assert [(r.model_id, r.accuracy) for r in normalise_run_log(runs).collect()] == [("m1", 0.9)]
+
+
+def test_unlabelled_extract_has_no_severe_imbalance(spark):
+    from attrition.operators.quality import class_balance
+    found = {r.metric: r.value for r in class_balance(spark.createDataFrame([(None,)], "Churn string")).collect()}
+    assert found == {"churn_rate": None, "severe_imbalance": 0.0}
