@@ -12,9 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.llm.text import chunks, mix, whole_texts, words
@@ -74,14 +73,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     later = found.join(earliest, "digest").where(F.struct("doc_id", "word") > F.col("first")) \
         .select("doc_id", "word", "words", "begin", "end", F.col("first.doc_id").alias("first_doc_id"))
 
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("word").sort_values("word")
-        gap = rows["word"] - (rows["word"] + rows["words"]).shift(fill_value=-UNIT_WORDS)
-        passage = (gap >= UNIT_WORDS).cumsum()
-        out = rows.groupby(passage).agg(doc_id=("doc_id", "first"), begin=("begin", "first"), end=("end", "last"), words=("words", "sum"), first_doc_id=("first_doc_id", "first"))
-        return out[out["words"] >= min_words]
-
-    return later.groupBy("doc_id").applyInPandas(merge, "doc_id long, begin int, end int, words int, first_doc_id long")
+    # Units that follow each other with fewer than UNIT_WORDS words between them form one passage.
+    within = Window.partitionBy("doc_id").orderBy("word", "begin", "end")
+    units_once = later.withColumn("_last", F.lag("word").over(within)).where("_last is null or _last < word")
+    gap = F.col("word") - F.lag(F.col("word") + F.col("words")).over(within)
+    numbered = units_once.withColumn("_opens", F.when(gap < UNIT_WORDS, 0).otherwise(1)).withColumn("_passage", F.sum("_opens").over(within))
+    return numbered.groupBy("doc_id", "_passage").agg(
+        F.min("begin").alias("begin"), F.max("end").alias("end"), F.sum("words").cast("int").alias("words"), F.min_by("first_doc_id", "word").alias("first_doc_id")) \
+        .where(F.col("words") >= min_words).drop("_passage")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
