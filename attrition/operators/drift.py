@@ -52,6 +52,7 @@ class DriftFrame:
         self.categorical = [c for c, k in kinds.items() if k == "categorical"]
         self.groups = [tuple(r) for r in current.select(*self.by).distinct().collect()] if self.by else [()]
         self.baseline_rows = baseline.count()
+        self.saved: DataFrame | None = None  # the baseline's ``frequencies``, if counted before
 
     def _replicate(self, df: DataFrame) -> DataFrame:
         """Copy a baseline table once per comparison group (the group list is small)."""
@@ -61,9 +62,21 @@ class DriftFrame:
                               for k, v in zip(self.by, g)]) for g in self.groups]
         return df.withColumn("_g", F.explode(F.array(*structs))).select("_g.*", *df.columns)
 
+    def frequencies(self) -> DataFrame:
+        """How often the baseline has each value of each column, as text: (column, value, n)."""
+        numeric = K.frequencies(self.baseline, self.numeric, value_type="double")
+        return K.frequencies(self.baseline, self.categorical).unionByName(numeric.withColumn("value", F.col("value").cast("string")))
+
+    def _baseline_counts(self, columns: list[str], value_type: str) -> DataFrame:
+        if self.saved is None:
+            counts = K.frequencies(self.baseline, columns, value_type=value_type)
+        else:
+            counts = self.saved.where(F.col("column").isin(columns)).withColumn("value", F.col("value").cast(value_type))
+        return counts.withColumnRenamed("n", "nb")
+
     def categorical_counts(self) -> DataFrame:
         """(by..., column, value, nb, nc) over the union of values, NULLs left out."""
-        b = K.frequencies(self.baseline, self.categorical).withColumnRenamed("n", "nb")
+        b = self._baseline_counts(self.categorical, "string")
         c = K.frequencies(self.current, self.categorical, self.by).withColumnRenamed("n", "nc")
         j = self._replicate(b).join(c, self.by + ["column", "value"], "full")
         return j.select(*self.by, "column", "value", F.coalesce("nb", F.lit(0)).alias("nb"),
@@ -71,7 +84,7 @@ class DriftFrame:
 
     def numeric_counts(self) -> DataFrame:
         """(by..., column, value, nb, nc) with double values, NULL and NaN left out."""
-        b = K.frequencies(self.baseline, self.numeric, value_type="double").withColumnRenamed("n", "nb")
+        b = self._baseline_counts(self.numeric, "double")
         c = K.frequencies(self.current, self.numeric, self.by, value_type="double").withColumnRenamed("n", "nc")
         b, c = b.where(~F.isnan("value")), c.where(~F.isnan("value"))
         j = self._replicate(b).join(c, self.by + ["column", "value"], "full")

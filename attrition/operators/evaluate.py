@@ -77,7 +77,11 @@ def score_counts(scored: DataFrame, by: list[str], label: str = "label", score:
 def roc_auc(scored: DataFrame, by: list[str], label: str = "label", score: str = "score",
             positive: int = 1) -> DataFrame:
     """Exact AUC per group, ties counting one half: (by..., positives, negatives, auc)."""
-    counts = score_counts(scored, by, label, score, positive)
+    return auc_of_counts(score_counts(scored, by, label, score, positive), by)
+
+
+def auc_of_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """``roc_auc`` from the numbers of positives and negatives at each score: (by..., s, pos, neg)."""
     run = K.running_totals(counts, by, ["s"], ["neg", "pos"])
     below = F.col("cum_neg") - F.col("neg")
     agg = run.groupBy(*by).agg(

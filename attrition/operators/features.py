@@ -22,15 +22,15 @@ MISSING_TOKEN = "nan"
 
 # ---------------------------------------------------------------- encodings
 
-def fit_label_codes(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def fit_label_codes(df: DataFrame, columns: list[str] | None = None, missing: str | None = MISSING_TOKEN) -> DataFrame:
     """(column, value, code): rank of the exact text among the sorted distinct values.
 
-    NULL is the category 'nan'. Spark orders strings by UTF-8 bytes, which is
+    NULL is the category ``missing``; with None it gets no code. Spark orders strings by UTF-8 bytes, which is
     code point order.
     """
     columns = columns or spec.CATEGORICAL_FEATURES
-    long = K.long_format(df, [], columns).select("column", F.coalesce("value", F.lit(MISSING_TOKEN)).alias("value"))
-    vocab = long.distinct()
+    long = K.long_format(df, [], columns).select("column", F.coalesce("value", F.lit(missing)).alias("value"))
+    vocab = long.where(F.col("value").isNotNull()).distinct()
     rank = F.dense_rank().over(Window.partitionBy("column").orderBy("value")) - 1
     return vocab.select("column", "value", rank.cast("int").alias("code"))
 
@@ -46,9 +46,11 @@ def vocabulary(codes: DataFrame, limit: int = MAP_LITERAL_LIMIT):
     return out
 
 
-def apply_label_codes(df: DataFrame, vocab, suffix: str = "_code") -> DataFrame:
+def apply_label_codes(df: DataFrame, vocab, suffix: str = "_code", missing: str | None = MISSING_TOKEN) -> DataFrame:
     """Add ``<column><suffix>``: the fitted code of the exact text, -1 when unseen.
 
+    NULL is looked up as ``missing``; with None it gets -1.
+
     A small vocabulary is applied as map literals (no shuffle); a large one, given
     as a DataFrame, is joined column by column.
     """
@@ -57,12 +59,12 @@ def apply_label_codes(df: DataFrame, vocab, suffix: str = "_code") -> DataFrame:
         for c in [r[0] for r in vocab.select("column").distinct().collect()]:
             table = vocab.where(F.col("column") == c).select(F.col("value").alias("_v"),
                                                              F.col("code").alias(f"{c}{suffix}"))
-            out = out.join(table, F.coalesce(F.col(c), F.lit(MISSING_TOKEN)) == F.col("_v"), "left").drop("_v") \
+            out = out.join(table, F.coalesce(F.col(c), F.lit(missing)) == F.col("_v"), "left").drop("_v") \
                 .withColumn(f"{c}{suffix}", F.coalesce(F.col(f"{c}{suffix}"), F.lit(-1)))
         return out
     return df.withColumns({
         f"{c}{suffix}": F.coalesce(F.try_element_at(K.literal_map(mapping),
-                                                    F.coalesce(F.col(c), F.lit(MISSING_TOKEN))),
+                                                    F.coalesce(F.col(c), F.lit(missing))),
                                    F.lit(-1)).cast("int")
         for c, mapping in vocab.items()})
 

@@ -218,15 +218,16 @@ def iqr_outliers(df: DataFrame, columns: list[str] | None = None, by: list[str]
         F.coalesce("value", F.lit(0.0)).alias("value"), F.coalesce("severity", F.lit("info")).alias("severity"))
 
 
-def validate_extract(df: DataFrame, by: list[str] | None = None) -> DataFrame:
+def validate_extract(df: DataFrame, by: list[str] | None = None, delivered: DataFrame | None = None) -> DataFrame:
     """The full suite per group, then an ``overall`` / ``is_valid`` row per group.
 
     A schema error stops the other checks: only the schema rows and the
-    overall verdict are produced.
+    overall verdict are produced. ``delivered`` is the table with the schema of its
+    own files, if ``df`` was read with a declared one.
     """
     by = by or []
     groups = df.select(*by).distinct() if by else df.sparkSession.range(1).select()
-    schema = [tuple(r) for r in check_schema(df).collect()]
+    schema = [tuple(r) for r in check_schema(df if delivered is None else delivered).collect()]
     schema_structs = [F.struct(F.lit(r[0]).alias("check"), F.lit(r[1]).alias("column"), F.lit(r[2]).alias("metric"),
                                F.lit(r[3]).cast("double").alias("value"), F.lit(r[4]).alias("severity"))
                       for r in schema]

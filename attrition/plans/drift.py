@@ -11,8 +11,9 @@ from attrition import spec
 from attrition.operators import alerts as AL
 from attrition.operators import drift as D
 from attrition.plans.extracts import earliest_snapshot, ingest_rows, latest_snapshot
-from attrition.session import run_folder
-from attrition.sources import files
+from attrition.session import dataset_tag, workspace
+from attrition.sources import history
+from attrition.sources.files import exists
 
 
 def _pair(spark: SparkSession, root: str, by_snapshot: bool = False) -> D.DriftFrame:
@@ -70,17 +71,21 @@ def drift_dataset(spark: SparkSession, root: str) -> DataFrame:
 def monitor_drift_cycle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Compare every later extract with the baseline and raise rate-limited drift alerts.
 
-    Writes the baseline frequency tables once, the per-column drift table per
-    extract, and the sent alerts.
+    ``out`` holds lasting tables, by default one set for each input folder: the
+    baseline's frequencies, counted once and then reused, the per-column drift of
+    each extract and the sent alerts. A repeated cycle replaces what it found before, and alerts sent for
+    other extracts count for the rate limit.
     """
-    out = out or run_folder(spark, "monitor_drift_cycle")
+    out = out or workspace(spark, "monitoring", dataset_tag(root), "drift")
+    run, tables_at = history.new_run(), lambda name: os.path.join(out, name)
     d = _pair(spark, root, by_snapshot=True)
-    baseline_freq = D.K.frequencies(d.baseline, d.categorical).unionByName(
-        D.K.frequencies(d.baseline, d.numeric, value_type="double").withColumn("value", F.col("value").cast("string")))
-    files.write_table(baseline_freq.coalesce(1), os.path.join(out, "baseline_frequencies"))
-    table_path = os.path.join(out, "drift_table")
-    files.append_history(D.drift_table(d), table_path, spec.SNAPSHOT)
-    table = spark.read.parquet(table_path).drop("date")
+    baseline = tables_at(f"baseline_{d.baseline.agg(F.min(F.unix_seconds(spec.SNAPSHOT))).first()[0]}")
+    if not exists(spark, f"{baseline}/_SUCCESS"):
+        d.frequencies().write.parquet(baseline)
+    d.saved = spark.read.parquet(baseline)
+    earlier = _sent_before(spark, tables_at("drift_table"), tables_at("alerts"))
+    history.append_run(D.drift_table(d), tables_at("drift_table"), run)
+    table = spark.read.parquet(tables_at("drift_table")).where(F.col("run") == run).drop("run")
     summary = D.drift_dataset(table, by=[spec.SNAPSHOT])
     alerts = summary.where("dataset_drift").select(
         F.concat(F.lit("DATA_DRIFT_"), F.unix_seconds(spec.SNAPSHOT).cast("string")).alias("id"),
@@ -89,9 +94,21 @@ def monitor_drift_cycle(spark: SparkSession, root: str, out: str | None = None)
         F.format_string("Shift found in %d columns (share %.2f)", "n_drifted", "drift_share").alias("message"),
         F.col(spec.SNAPSHOT).alias("timestamp"), F.lit("data_drift_monitor").alias("source"),
         F.create_map().cast("map<string,string>").alias("metadata"))
+    if earlier is not None:
+        now = table.select(F.col(spec.SNAPSHOT).alias("timestamp")).distinct()
+        alerts = alerts.unionByName(earlier.join(now, "timestamp", "left_anti"), allowMissingColumns=True)
     decided = AL.alert_rate_limit(AL.alert_rules(alerts, "MEDIUM", distinct=False))
-    files.append_history(decided.where("sent"), os.path.join(out, "alerts"), "timestamp")
-    sent = decided.select(F.col("timestamp").alias(spec.SNAPSHOT), F.col("sent").alias("alert_sent"))
-    return summary.join(sent, spec.SNAPSHOT, "left").select(
+    found = summary.join(decided.select(F.col("timestamp").alias(spec.SNAPSHOT), "sent", "id", "alert_type", "title", "message", "source"), spec.SNAPSHOT, "left")
+    history.append_run(found, tables_at("alerts"), run)
+    return spark.read.parquet(tables_at("alerts")).where(F.col("run") == run).select(
         spec.SNAPSHOT, "n_columns", "n_drifted", "drift_share", "dataset_drift", "severity",
-        F.coalesce("alert_sent", F.lit(False)).alias("alert_sent"))
+        F.coalesce("sent", F.lit(False)).alias("alert_sent"))
+
+
+def _sent_before(spark: SparkSession, drift: str, alerts: str) -> DataFrame | None:
+    """The alerts that the newest earlier run of each extract sent, or None before the first run."""
+    if not exists(spark, alerts):
+        return None
+    runs = history.newest_runs(spark.read.parquet(drift), [spec.SNAPSHOT])
+    return history.of_runs(spark.read.parquet(alerts), runs).where("sent").select(
+        "id", "alert_type", F.lit("HIGH").alias("severity"), "title", "message", F.col(spec.SNAPSHOT).alias("timestamp"), "source")

@@ -14,8 +14,9 @@ from attrition.operators import drift as D
 from attrition.operators import evaluate as E
 from attrition.operators import monitor as M
 from attrition.operators import scoring as SC
-from attrition.session import run_folder
-from attrition.sources import files, tables
+from attrition.session import dataset_tag, workspace
+from attrition.sources import history, tables
+from attrition.sources.files import exists
 
 BY_MODEL = ["model_id"]
 
@@ -112,26 +113,41 @@ def low_confidence(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ monitoring cycle
 
 def monitor_performance_cycle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Daily metrics per serving model, threshold and degradation findings, and
-    rate-limited alerts; appends the metric rows and the decided alerts."""
-    out = out or run_folder(spark, "monitor_performance_cycle")
+    """Daily metrics per serving model, threshold and degradation findings, and rate-limited alerts.
+
+    ``out`` holds lasting tables, by default one set for each input folder: the
+    daily metrics and the decided alerts. A repeated cycle replaces the days that
+    it covers. Earlier days serve as baselines, and alerts sent for them count
+    for the rate limit.
+    """
+    out = out or workspace(spark, "monitoring", dataset_tag(root), "performance")
+    run, metrics_at, alerts_at = history.new_run(), os.path.join(out, "metric_history"), os.path.join(out, "alerts")
+    day = ["model_version", "timestamp"]
+    earlier = None
+    if exists(spark, alerts_at):
+        runs = history.newest_runs(spark.read.parquet(metrics_at), day).withColumnsRenamed({"model_version": "model_id", "timestamp": "window_start"})
+        earlier = history.of_runs(spark.read.parquet(alerts_at), runs).where("sent").drop("run", "passes", "sent")
     daily = performance_by_period(spark, root)
-    history = daily.select(F.col("model_id").alias("model_version"), F.col("window_start").alias("timestamp"),
-                           *spec.METRICS, "data_size")
-    files.append_history(history, os.path.join(out, "metric_history"), "timestamp")
-    history = spark.read.parquet(os.path.join(out, "metric_history")).drop("date")
-    breaches = M.threshold_breach(history)
-    drops = M.relative_degradation(history)
+    history.append_run(daily.select(F.col("model_id").alias("model_version"), F.col("window_start").alias("timestamp"),
+                                    *spec.METRICS, "data_size"), metrics_at, run)
+    known = spark.read.parquet(metrics_at)
+    today = known.where(F.col("run") == run).select(*day)
+    record = history.of_runs(known, history.newest_runs(known, day)).drop("run")
+    breaches = M.threshold_breach(record).join(today, day, "left_semi")
+    drops = M.relative_degradation(record).join(today, day, "left_semi")
     alerts = M.create_alerts(breaches, drops)
     day_end = F.col("timestamp") + F.expr("INTERVAL 1 DAY")
     staged = alerts.select(
         F.col("alert_id").alias("id"), "alert_type", "severity", "title", "message",
-        day_end.alias("timestamp"), "source", F.create_map().cast("map<string,string>").alias("metadata"),
-        F.col("model_version").alias("model_id"), F.col("timestamp").alias("window_start"), "metric_name",
-        "finding")
+        day_end.alias("timestamp"), "source", F.col("model_version").alias("model_id"),
+        F.col("timestamp").alias("window_start"), "metric_name", "finding")
+    if earlier is not None:
+        covered = today.select(F.col("model_version").alias("model_id"), F.col("timestamp").alias("window_start"))
+        staged = staged.unionByName(earlier.join(covered, ["model_id", "window_start"], "left_anti"))
     decided = AL.alert_rate_limit(AL.alert_rules(staged, "MEDIUM", distinct=False), limits={"MODEL_DEGRADATION": 60})
-    files.append_history(decided.drop("metadata"), os.path.join(out, "alerts"), "timestamp")
-    decided = spark.read.parquet(os.path.join(out, "alerts")).drop("date")
+    covered = today.select(F.col("model_version").alias("model_id"), F.col("timestamp").alias("window_start"))
+    history.append_run(decided.join(covered, ["model_id", "window_start"], "left_semi"), alerts_at, run)
+    decided = spark.read.parquet(alerts_at).where(F.col("run") == run)
     values = breaches.select(F.col("model_version").alias("model_id"), F.col("timestamp").alias("window_start"),
                              "metric_name", F.lit("THRESHOLD_BREACH").alias("finding"), "current_value",
                              "threshold_value") \

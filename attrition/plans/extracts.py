@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from attrition import spec
 from attrition.functions import columns as C
-from attrition.operators import clean, profile, quality
+from attrition.operators import clean, leakage, profile, quality
+from attrition.operators.drift import infer_feature_types
 from attrition.session import run_folder
 from attrition.sources import files, tables
 
@@ -72,6 +73,12 @@ def fill_conditional(spark: SparkSession, root: str) -> DataFrame:
     return filled_rows(spark, root).select(*spec.ROW_KEY, "tenure", "total_charges")
 
 
+def fill_constant(spark: SparkSession, root: str, columns: tuple[str, ...] = ("senior_citizen", "tenure", "monthly_charges", "total_charges"),
+                  value: float = 0.0) -> DataFrame:
+    """Missing numbers replaced with a constant, as scoring does."""
+    return clean.fill_constant(coerced_rows(spark, root), list(columns), value)
+
+
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
     """NULL tenure and charges filled with medians fitted on the whole input."""
     return clean.impute_median(coerced_rows(spark, root), ["tenure", "monthly_charges", "total_charges"]) \
@@ -95,7 +102,8 @@ def _checked(spark: SparkSession, root: str):
 
 
 def check_schema(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_schema(_checked(spark, root))
+    """Expected against actual columns, as the table's own files state them."""
+    return quality.check_schema(tables.as_delivered(spark, root, "subscriber_extracts"))
 
 
 def check_castable(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +136,7 @@ def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_extract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The full validation suite per extract; findings are written and read back."""
-    findings = quality.validate_extract(_checked(spark, root), by=[spec.SNAPSHOT])
+    findings = quality.validate_extract(_checked(spark, root), by=[spec.SNAPSHOT], delivered=tables.as_delivered(spark, root, "subscriber_extracts"))
     out = out or os.path.join(run_folder(spark, "validate_extract"), "findings")
     files.write_table(findings.coalesce(1), out)
     return spark.read.parquet(out).select(spec.SNAPSHOT, *quality.FINDING_FIELDS)
@@ -151,6 +159,14 @@ def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ profiles
 
+def label_leakage(spark: SparkSession, root: str, limit: float = 0.9) -> DataFrame:
+    """How well each feature alone predicts the churn of later extracts; very good ones give the label away."""
+    rows = ingest_rows(spark, root).withColumn("label", C.yes_no_label(spec.LABEL)).where("label is not null")
+    first = F.lit(earliest_snapshot(rows))
+    return leakage.label_leakage(rows.where(F.col(spec.SNAPSHOT) == first), rows.where(F.col(spec.SNAPSHOT) > first),
+                                 infer_feature_types(baseline_rows(ingest_rows(spark, root))), limit)
+
+
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     return profile.describe_numeric(ingest_rows(spark, root))
 

@@ -40,6 +40,13 @@ def label_encode_apply(spark: SparkSession, root: str) -> DataFrame:
     return coded.select(*spec.ROW_KEY, *first, *rest)
 
 
+def category_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Codes fitted on the earliest extract, for every row; missing and unseen values get -1."""
+    ex = tables.extracts(spark, root)
+    vocab = FE.vocabulary(FE.fit_label_codes(baseline_rows(ex), missing=None))
+    return FE.apply_label_codes(ex, vocab, missing=None).select(*spec.ROW_KEY, *[f"{c}_code" for c in spec.CATEGORICAL_FEATURES])
+
+
 def one_hot(spark: SparkSession, root: str) -> DataFrame:
     names = [n for pairs in spec.ONE_HOT_CATEGORIES.values() for _, n in pairs]
     return FE.one_hot(tables.extracts(spark, root)).select(*spec.ROW_KEY, *names)

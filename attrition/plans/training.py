@@ -91,6 +91,15 @@ def prepare_training_splits(spark: SparkSession, root: str, seed: int = 42, out:
     return prep.splits.select(*KEY, "label", "split")
 
 
+def scan_split(spark: SparkSession, root: str, name: str = "test", out: str | None = None) -> DataFrame:
+    """One split by its name, read from the files that ``prepare_training_splits`` writes."""
+    if name not in ("train", "validation", "test"):
+        raise ValueError("name must be train, validation or test")
+    out = out or run_folder(spark, "scan_split")
+    prepare_training_splits(spark, root, out=out)
+    return Prepared.read(spark, out, name).select(*KEY, "label")
+
+
 def split_stats(spark: SparkSession, root: str) -> DataFrame:
     return SP.split_stats(split_rows(spark, root))
 
@@ -331,7 +340,7 @@ def selected_model(spark: SparkSession, root: str) -> tuple[str, MD.FittedModel,
     """The most recently selected registered model for this input, training one if none exists."""
     registry = registry_path(spark, root)
     log_path = os.path.join(registry, "run_log")
-    if not MD._exists(spark, log_path):
+    if not files.exists(spark, log_path):
         train_and_register(spark, root)
     chosen = spark.read.parquet(log_path).where("selected AND path IS NOT NULL") \
         .orderBy(F.col("registered_at").desc(), F.col("model_id").desc()).first()

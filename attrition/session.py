@@ -75,4 +75,5 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def dataset_tag(root: str) -> str:
     """A short stable tag for an input folder, used to find earlier artefacts."""
-    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    place = root if "://" in root else os.path.abspath(root)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]

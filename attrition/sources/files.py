@@ -74,6 +74,7 @@ def read_split(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("split") == name)
 
 
-def append_history(df: DataFrame, path: str, ts: str) -> str:
-    """Append monitoring records (metrics, drift tables, alerts) partitioned by their UTC date."""
-    return append_table(df.withColumn("date", F.date_format(F.col(ts), "yyyy-MM-dd")), path, ["date"])
+def exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

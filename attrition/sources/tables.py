@@ -89,6 +89,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def as_delivered(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table with the schema that its own files state, for schema checks."""
+    return spark.read.parquet(table_path(root, name))
+
+
 def extracts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "subscriber_extracts")
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from attrition.functions import columns as C
 from attrition.operators import alerts as AL
 from attrition.sources.tables import ALERT_SCHEMA, RESOLUTION_SCHEMA
-from attrition.streaming.common import exists, file_stream, overwrite_partitions, write_batch
+from attrition.streaming.common import exists, file_stream, overwrite_partitions, read_or_empty, write_batch
 
 KEY = ["alert_type", "source"]
 ROW_COLUMNS = ["id", "alert_type", "severity", "title", "message", "timestamp", "source", "metadata"]
@@ -40,6 +41,11 @@ def _decide(ready: DataFrame, last: DataFrame, limits: dict | None) -> DataFrame
     return AL.alert_rate_limit(rows, limits)
 
 
+PENDING = T.StructType(ALERT_SCHEMA.fields + [T.StructField("passes", T.BooleanType())])
+DECIDED = T.StructType(PENDING.fields + [T.StructField("sent", T.BooleanType())])
+LAST = "id string, alert_type string, message string, timestamp timestamp, source string"
+
+
 class RateLimitState:
     """Pending alerts (not yet past the watermark), the last sent alert per key, and the
     largest event time seen."""
@@ -52,14 +58,12 @@ class RateLimitState:
 
     def load(self, spark: SparkSession, before: int):
         prev = _latest_state(spark, self.path("meta"), before)
-        pending_schema = T.StructType(ALERT_SCHEMA.fields + [T.StructField("passes", T.BooleanType())])
-        last_schema = "id string, alert_type string, message string, timestamp timestamp, source string"
         if prev is None:
-            return (spark.createDataFrame([], pending_schema), spark.createDataFrame([], last_schema), None)
-        pending = spark.read.parquet(self.path("pending")).where(F.col("batch_id") == prev).drop("batch_id")
-        last = spark.read.parquet(self.path("last")).where(F.col("batch_id") == prev).drop("batch_id")
+            return spark.createDataFrame([], PENDING), spark.createDataFrame([], LAST), None
+        of_batch = lambda name, schema: spark.read.schema(schema).parquet(f"{self.path(name)}/batch_id={prev}") \
+            if exists(spark, f"{self.path(name)}/batch_id={prev}") else spark.createDataFrame([], schema)
         max_ts = spark.read.parquet(self.path("meta")).where(F.col("batch_id") == prev).first()["max_ts"]
-        return pending.select(*ROW_COLUMNS, "passes"), last, max_ts
+        return of_batch("pending", PENDING), of_batch("last", LAST), max_ts
 
     def save(self, pending: DataFrame, last: DataFrame, max_ts, batch_id: int) -> None:
         spark = pending.sparkSession
@@ -70,55 +74,66 @@ class RateLimitState:
 
 def rate_limit_step(spark: SparkSession, new: DataFrame, out: str, batch_id: int, delay_hours: float,
                     limits: dict | None = None, flush: bool = False) -> None:
-    """One micro-batch: decide every pending alert older than the watermark."""
+    """One micro-batch: decide every pending alert older than the watermark.
+
+    Arrivals older than the watermark of the batch before come too late for
+    this; they are set aside for ``finish_rate_limit``.
+    """
     state = RateLimitState(os.path.join(out, "state"))
     pending, last, max_ts = state.load(spark, batch_id)
-    rules = AL.alert_rules(new, distinct=True).select(*ROW_COLUMNS, "passes")
-    pending = pending.unionByName(rules).cache()
+    cutoff = lambda latest: F.lit(latest).cast("timestamp") - F.make_dt_interval(secs=F.lit(delay_hours * 3600.0))
+    rules = AL.alert_rules(new, distinct=True).select(*ROW_COLUMNS, "passes").cache()
+    if max_ts is not None:
+        write_batch(rules.where(F.col("timestamp") < cutoff(max_ts)), os.path.join(out, "late"), batch_id)
+    on_time = rules if max_ts is None else rules.where(F.col("timestamp") >= cutoff(max_ts))
+    pending = C.distinct_rows(pending.unionByName(on_time)).cache()
     batch_max = rules.agg(F.max("timestamp")).first()[0]
     max_ts = max([t for t in (max_ts, batch_max) if t is not None], default=None)
     if max_ts is None:
         state.save(pending, last, max_ts, batch_id)
         return
-    cutoff = F.lit(max_ts).cast("timestamp") - F.make_dt_interval(secs=F.lit(delay_hours * 3600.0))
-    ready = pending if flush else pending.where(F.col("timestamp") < cutoff)
-    waiting = pending.where(F.lit(False)) if flush else pending.where(F.col("timestamp") >= cutoff)
+    ready = pending if flush else pending.where(F.col("timestamp") < cutoff(max_ts))
+    waiting = pending.where(F.lit(False)) if flush else pending.where(F.col("timestamp") >= cutoff(max_ts))
     decided = _decide(ready, last, limits).cache()
-    real = decided.where(~F.col("_seed"))
-    write_batch(real.select("id", "alert_type", "source", "timestamp", "passes", "sent"),
-                os.path.join(out, "decisions"), batch_id)
+    write_batch(decided.where(~F.col("_seed")).select(*ROW_COLUMNS, "passes", "sent"), os.path.join(out, "decisions"), batch_id)
     sent = decided.where("sent").select("id", "alert_type", "message", "timestamp", "source")
     newest = sent.groupBy(*KEY).agg(F.max(F.struct("timestamp", "id", "message")).alias("_l")) \
         .select("_l.id", "alert_type", "_l.message", "_l.timestamp", "source")
     state.save(waiting, newest.unionByName(last.join(newest.select(*KEY), KEY, "left_anti")), max_ts, batch_id)
-    pending.unpersist()
-    decided.unpersist()
+    for table in (rules, pending, decided):
+        table.unpersist()
 
 
 def start_rate_limit(spark: SparkSession, source: str, checkpoint: str, out: str, delay_hours: float = 24.0,
                      limits: dict | None = None, max_files: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Rate-limit alerts as they arrive (possibly out of time order by up to ``delay_hours``)."""
+    """Rate-limit alerts as they arrive. Those up to ``delay_hours`` out of time order are decided in order;
+    later ones are kept and settled by ``finish_rate_limit``."""
     rows = file_stream(spark, source, ALERT_SCHEMA, max_files)
-    keyed = rows.withColumn("_meta", F.to_json("metadata")).withWatermark("timestamp", f"{int(delay_hours)} hours") \
-        .dropDuplicatesWithinWatermark(["id", "alert_type", "severity", "title", "message", "timestamp", "source",
-                                        "_meta"]).drop("_meta")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rate_limit_step(spark, batch, out, batch_id, delay_hours, limits)
 
-    writer = keyed.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def finish_rate_limit(spark: SparkSession, out: str, delay_hours: float = 24.0, limits: dict | None = None) -> DataFrame:
-    """At the end of input, decide the alerts still waiting for the watermark; return all decisions."""
+    """At the end of input, decide the alerts still waiting and return one decision for each distinct alert.
+
+    A type and source with alerts that came too late is decided anew over all
+    of its alerts, so the result is that of a single pass in time order.
+    """
     meta = os.path.join(out, "state", "meta")
     last_id = _latest_state(spark, meta, 1 << 62)
     if last_id is not None:
         empty = spark.createDataFrame([], ALERT_SCHEMA)
         rate_limit_step(spark, empty, out, last_id + 1, delay_hours, limits, flush=True)
-    return spark.read.parquet(os.path.join(out, "decisions")).drop("batch_id")
+    decided = read_or_empty(spark, os.path.join(out, "decisions"), DECIDED).select(DECIDED.names)
+    late = read_or_empty(spark, os.path.join(out, "late"), PENDING).select(PENDING.names)
+    keys = late.select(*KEY).distinct()
+    again = C.distinct_rows(decided.drop("sent").join(keys, KEY, "left_semi").unionByName(late))
+    return decided.join(keys, KEY, "left_anti").unionByName(AL.alert_rate_limit(again, limits))
 
 
 # ------------------------------------------------------------------ alert state upserts
