@@ -242,3 +242,34 @@ def test_unlabelled_extract_has_no_severe_imbalance(spark):
     from attrition.operators.quality import class_balance
     found = {r.metric: r.value for r in class_balance(spark.createDataFrame([(None,)], "Churn string")).collect()}
     assert found == {"churn_rate": None, "severe_imbalance": 0.0}
+
+
+def test_missing_categories_get_minus_one(spark):
+    fit = spark.createDataFrame([("b",), ("a",), ("nan",), (None,)], "x string")
+    vocab = FE.vocabulary(FE.fit_label_codes(fit, ["x"], missing=None))
+    rows = spark.createDataFrame([("a",), ("b",), ("nan",), (None,), ("new",)], "x string")
+    assert [r.x_code for r in FE.apply_label_codes(rows, vocab, missing=None).collect()] == [0, 1, 2, -1, -1]
+
+
+def test_label_leakage_equals_pair_counts(spark):
+    from attrition.operators import leakage
+
+    fit = [("y", 1.0, 1), ("y", 2.0, 1), ("n", 3.0, 0), ("n", 4.0, 1), (None, 5.0, 0)]
+    test = [("y", 1.5, 1), ("n", None, 0), ("new", 3.5, 1), (None, 4.5, 0), ("y", 9.0, 0)]
+    schema = "c string, v double, label int"
+    kinds = spark.createDataFrame([("c", "categorical"), ("v", "numeric")], "column string, kind string")
+    got = {r.column: r for r in leakage.label_leakage(spark.createDataFrame(fit, schema), spark.createDataFrame(test, schema), kinds).collect()}
+    share = {"y": 1.0, "n": 0.5, None: 0.0}
+    pos, neg = ([share.get(c, 0.6) for c, _, y in test if y == k] for k in (1, 0))
+    auc = sum((p > n) + (p == n) / 2 for p in pos for n in neg) / (len(pos) * len(neg))
+    assert abs(got["c"].auc - auc) < 1e-12 and not got["c"].leaks and 0 <= got["v"].auc <= 1
+
+
+def test_schema_check_sees_missing_extra_and_mistyped_columns(spark):
+    from attrition import spec
+    from attrition.operators import quality
+
+    names = [c for c in spec.SOURCE_COLUMNS if c != "Contract"] + ["region"]
+    rows = {(r.column, r.metric): (r.value, r.severity) for r in quality.check_schema(spark.createDataFrame([], ", ".join(f"`{c}` string" for c in names))).collect()}
+    assert rows["Contract", "missing"] == (1.0, "error") and rows["region", "extra"] == (1.0, "warning")
+    assert rows["tenure", "integer_type"] == (0.0, "error") and rows["gender", "missing"] == (0.0, "info")
