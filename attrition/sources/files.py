@@ -74,7 +74,8 @@ def read_split(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("split") == name)
 
 
-def exists(spark, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
