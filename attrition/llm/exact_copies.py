@@ -141,6 +141,7 @@ def copy_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
 def without_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """The documents with one row for each distinct text and all their columns."""
-    kept = copy_groups(docs, keep).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-    return rows.dropDuplicates(["doc_id"])
+    kept = copy_groups(docs, keep).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text")).distinct()
+    rows = docs.withColumn("_text", F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text") == F.col("_kept_text"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["_text"]).drop("_text")

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrition.llm.components import connected_components
-from attrition.llm.text import chunks, mix, reliable, whole_texts, windows, words
+from attrition.llm.text import chunks, mix, reliable, row_key, whole_texts, windows, words
 
 SAMPLED_FROM = 200
 SAMPLED = 0.3
@@ -319,6 +319,12 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: int = 80, block
 
 
 def without_near_copies(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
-    """The documents with only the one of smallest id of each group, and all their columns."""
-    kept = near_copy_groups(docs, width, threshold).where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_kept_id"), "left_semi")
+    """The documents with only the one of smallest id of each group, and all their columns.
+
+    Documents without an id take part too; one stays only if its group has no id.
+    Different texts under one id count as different documents.
+    """
+    groups = near_copy_groups(docs.select(row_key().alias("doc_id"), "text"), width, threshold).select(F.col("doc_id").alias("_key"), "component_id")
+    ids = docs.select(row_key().alias("_key"), F.col("doc_id").alias("_id")).distinct()
+    kept = groups.join(ids, "_key").groupBy("component_id").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_key")).alias("_least")).select("_least._key")
+    return docs.join(kept, row_key() == F.col("_key"), "left_semi")

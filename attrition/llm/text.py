@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrition.session import checkpoint_root
@@ -136,6 +136,11 @@ def reliable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def row_key() -> Column:
+    """A 64-bit hash of ``doc_id`` and ``text`` together; it tells rows apart whose ids are null or repeat."""
+    return F.xxhash64("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def whole_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the identifier and the text, null as empty; other columns can't clash."""
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))

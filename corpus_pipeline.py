@@ -9,23 +9,31 @@ earlier stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.llm import contamination, exact_copies, near_copies, packing, toxicity
 from attrition.llm.jobs import table, vocabulary_file
+from attrition.llm.text import row_key
 from attrition.session import run_folder
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id isn't in ``rejected`` (doc_id); those without an id stay."""
-    return docs.join(rejected.select(F.col("doc_id").alias("_rejected_id")).distinct(), F.col("doc_id") == F.col("_rejected_id"), "left_anti")
+def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``find`` doesn't report.
+
+    ``find`` sees a key of id and text as ``doc_id``, so a clean document stays
+    when it has no id or shares one with a reported document.
+    """
+    rejected = find(docs.select(row_key().alias("doc_id"), "text")).select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(rejected, row_key() == F.col("_rejected"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the labelled examples mark as toxic."""
     index = toxicity.fit_examples(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    return without(docs, toxicity.score_toxicity(docs, index).where("predicted = 1"))
+    return without(docs, lambda rows: toxicity.score_toxicity(rows, index).where("predicted = 1"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark question."""
-    return without(docs, contamination.contaminated(docs, table(spark, sf_dir, "benchmark")))
+    return without(docs, lambda rows: contamination.contaminated(rows, table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from attrition.llm import contamination, exact_copies, jobs, licences, packing, quality, repeats, token_files, tool_calls, toxicity
+from attrition.llm import contamination, exact_copies, jobs, licences, near_copies, packing, quality, repeats, token_files, tool_calls, toxicity
 from attrition.session import run_folder
 
 SCHEMA = "doc_id long, text string"
@@ -83,6 +83,17 @@ def test_exact_copies(spark, keep):
         assert r.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_documents_with_null_or_repeated_ids_stay(spark):
+    import corpus_pipeline
+    text = lambda name: " ".join(f"{name}{k}" for k in range(40))
+    rows = [(None, text("a")), (None, text("b")), (1, text("c")), (1, text("d")), (2, text("c")), (3, text("d") + " more"), (None, text("a")), (None, text("c") + " more"), (4, None)]
+    distinct = exact_copies.without_copies(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(distinct.collect(), key=str) == sorted([r for i, r in enumerate(rows) if i not in (4, 6)], key=str)
+    assert sorted(near_copies.without_near_copies(distinct).collect(), key=str) == sorted([rows[i] for i in (0, 1, 2, 3, 8)], key=str)
+    left = corpus_pipeline.without(distinct, lambda found: found.where(F.col("text").startswith("c0")))
+    assert sorted(left.collect(), key=str) == sorted([rows[i] for i in (0, 1, 3, 5, 8)], key=str)
+
+
 def test_repeated_passages_are_cut(spark):
     passage = "This passage has far more than twenty words in it, so it counts. It goes on with a second sentence that is long enough, too. End."
     docs = spark.createDataFrame([(1, f"Ünique start here.\n{passage}\nMore."), (2, f"Another öne entirely.\n{passage}\nRest of it."), (3, None), (4, "short")], SCHEMA)
