@@ -1,9 +1,9 @@
 """Benchmark questions inside training texts, also with other numbers, names or units.
 
 Texts and questions are turned into templates: numbers, names and units become
-typed placeholders. Windows of template words are joined by hash, and a match
-counts only if the placeholders are filled consistently, that is, each value of
-the question always stands for the same value in the text.
+typed placeholders. Windows of template words are joined by hash, and an
+occurrence counts only if its placeholders are filled consistently, that is,
+each value of the question always stands for the same value there.
 """
 
 from __future__ import annotations
@@ -69,6 +69,7 @@ class Questions:
 
     ids: np.ndarray
     total: np.ndarray       # windows of each question
+    first: np.ndarray       # index of each question's first word in ``value``, with the total
     value: np.ndarray       # hashes of all questions' words
     slot: np.ndarray        # whether each word is a placeholder
     hash: np.ndarray
@@ -90,7 +91,7 @@ class Questions:
         order = np.argsort(hashes, kind="stable")
         seen = np.zeros(1 << 20, bool)
         seen[(hashes >> np.uint64(44)).astype(np.int64)] = True
-        return cls(ids, np.bincount(question, minlength=len(ids)), t.value, slot, hashes[order], question[order], at[order], width, seen)
+        return cls(ids, np.bincount(question, minlength=len(ids)), t.first, t.value, slot, hashes[order], question[order], at[order], width, seen)
 
 
 def consistent(question: np.ndarray, text: np.ndarray) -> bool:
@@ -130,6 +131,43 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_shar
     return out
 
 
+def occurrence(q: Questions, t: Templates, question: int, word: np.ndarray, at: np.ndarray, min_share: float) -> tuple[float, int, int] | None:
+    """Share, begin and end of a place where the text holds the question with consistent values.
+
+    ``word`` and ``at`` are where matching windows begin in the question and in
+    the text, by place in the text. Windows of one occurrence lie about as far
+    apart in both. If none is found, all windows count as one occurrence with
+    other text in between.
+    """
+
+    def checked(some: np.ndarray) -> tuple[float, int, int] | None:
+        share = len(np.unique(word[some])) / q.total[question]
+        if share < min_share:
+            return None
+        places = np.unique(np.stack([(word[some, None] + np.arange(q.width)).ravel(), (at[some, None] + np.arange(q.width)).ravel()]), axis=1)
+        places = places[:, q.slot[places[0]]]
+        return (share, int(t.start[at[some].min()]), int(t.end[at[some].max() + q.width - 1])) if consistent(q.value[places[0]], t.value[places[1]]) else None
+
+    every = np.arange(len(at))
+    if len(np.unique(word)) < min_share * q.total[question]:
+        return None
+    first, length = q.first[question], q.first[question + 1] - q.first[question]
+    shift, slack = at - word, length // 2
+    shifts, votes = np.unique(shift, return_counts=True)
+    low, high = np.searchsorted(at, shifts + first - slack), np.searchsorted(at, shifts + first + length + slack)
+    maybe = np.flatnonzero(high - low >= min_share * q.total[question])
+    for k in maybe[np.argsort(-votes[maybe], kind="stable")]:
+        some = every[low[k]: high[k]]
+        away = np.abs(shift[some] - shifts[k])
+        some, away = some[away <= slack], away[away <= slack]
+        # Of equal windows, the one nearest to its place in the question belongs to this occurrence.
+        some = some[np.lexsort((away, word[some]))]
+        found = checked(some[np.unique(word[some], return_index=True)[1]])
+        if found:
+            return found
+    return checked(every)
+
+
 def finder(q: Questions, min_share: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,13 +188,9 @@ def finder(q: Questions, min_share: float):
                 rows = []
                 for a, b in zip(*(lambda cut: (cut[:-1], cut[1:]))(np.flatnonzero(np.concatenate([[True], np.diff(key) != 0, [True]])))):
                     row, question = divmod(int(key[a]), len(q.ids))
-                    share = len(np.unique(q.word[hit[a:b]])) / q.total[question]
-                    if share < min_share:
-                        continue
-                    places = np.unique(np.stack([(q.word[hit[a:b], None] + np.arange(q.width)).ravel(), (at[a:b, None] + np.arange(q.width)).ravel()]), axis=1)
-                    places = places[:, q.slot[places[0]]]
-                    if consistent(q.value[places[0]], t.value[places[1]]):
-                        rows.append((row, int(q.ids[question]), share, int(t.start[at[a]]), int(t.end[at[b - 1] + q.width - 1])))
+                    match = occurrence(q, t, question, q.word[hit[a:b]], at[a:b], min_share)
+                    if match:
+                        rows.append((row, int(q.ids[question]), *match))
                 if rows:
                     row, item, share, begin, end = zip(*rows)
                     yield pa.RecordBatch.from_pydict({
