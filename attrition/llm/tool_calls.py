@@ -3,12 +3,15 @@
 Calls and results are joined by their identifier. A call may use the result of
 an earlier one; the number of calls before it in such a chain gives the order in
 which to present them. Arguments are checked against the tool's declared
-parameters and written with sorted keys and typed values, so equal calls give
-equal text.
+parameters and written with their JSON types and with keys sorted at every
+level, so equal calls give equal text.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +42,17 @@ def chain_steps(calls: DataFrame) -> DataFrame:
     return state.select(*KEY, F.when(F.col("up").isNull(), F.col("step")).alias("step"))
 
 
+#: What ``schema_of_variant`` says of values of each declared type.
+KINDS = {"integer": r"^(BIGINT|DECIMAL\(\d+,0\))$", "number": "^(BIGINT|DECIMAL|DOUBLE)", "boolean": "^BOOLEAN$", "string": "^STRING$", "array": "^ARRAY", "object": "^OBJECT"}
+
+
 def argument_problems(arguments: Column, parameters: Column) -> Column:
-    """What is wrong with parsed arguments, given the tool's parameters (name, type, required)."""
+    """What is wrong with arguments (a map of variants), given the tool's parameters (name, type, required)."""
     value = lambda p: F.element_at(arguments, p["name"])
-    fits = lambda p: F.when(p["type"] == "integer", value(p).rlike("^-?[0-9]+$")) \
-        .when(p["type"] == "number", value(p).rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$")) \
-        .when(p["type"] == "boolean", value(p).isin("true", "false")).otherwise(F.lit(True))
-    wrong = F.filter(parameters, lambda p: value(p).isNotNull() & ~fits(p))
-    missing = F.filter(parameters, lambda p: p["required"] & value(p).isNull())
+    given = lambda p: value(p).isNotNull() & ~F.is_variant_null(value(p))
+    wrong_kind = lambda p: reduce(or_, [(p["type"] == name) & ~F.schema_of_variant(value(p)).rlike(kind) for name, kind in KINDS.items()])
+    wrong = F.filter(parameters, lambda p: given(p) & wrong_kind(p))
+    missing = F.filter(parameters, lambda p: p["required"] & ~given(p))
     extra = F.array_except(F.map_keys(arguments), F.transform(parameters, lambda p: p["name"]))
     return F.when(parameters.isNull(), F.array(F.lit("unknown tool"))).when(arguments.isNull(), F.array(F.lit("malformed arguments"))).otherwise(F.concat(
         F.transform(missing, lambda p: F.concat(F.lit("missing "), p["name"])),
@@ -54,13 +60,6 @@ def argument_problems(arguments: Column, parameters: Column) -> Column:
         F.transform(extra, lambda name: F.concat(F.lit("undeclared "), name))))
 
 
-def canonical_arguments(arguments: Column, parameters: Column) -> Column:
-    """Arguments as JSON with sorted keys; numbers and booleans unquoted where declared so."""
-    raw = F.transform(F.filter(parameters, lambda p: p["type"] != "string"), lambda p: p["name"])
-    entry = lambda e: F.concat(quoted(e["key"]), F.lit(":"), F.when(e["value"].isNull(), F.lit("null")).when(F.array_contains(raw, e["key"]), e["value"]).otherwise(quoted(e["value"])))
-    return F.concat(F.lit("{"), F.array_join(F.transform(F.array_sort(F.map_entries(arguments)), entry), ","), F.lit("}"))
-
-
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One row for each call, and for each result without one.
 
@@ -77,14 +76,14 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     calls = reliable(calls.where(keyed).groupBy(*KEY).agg(F.min(F.struct("turn", "name", "arguments", "after")).alias("c")).select(*KEY, "c.*"))
     results = results.where(keyed).groupBy(*KEY).agg(F.min(F.struct("turn", "content")).alias("result"))
     tools = tools.groupBy("name").agg(F.first("parameters").alias("parameters"))
-    parsed = F.from_json("arguments", "map<string,string>")
+    parsed = F.try_parse_json("arguments")
     checked = calls.join(chain_steps(calls), KEY).join(tools, "name", "left").withColumn("parsed", parsed) \
-        .withColumn("problems", argument_problems(F.col("parsed"), F.col("parameters")))
+        .withColumn("problems", argument_problems(F.try_variant_get("parsed", "$", "map<string,variant>"), F.col("parameters")))
     linked = checked.join(results, KEY, "full_outer")
     status = F.when(F.col("turn").isNull() & F.col("result").isNotNull() & F.col("problems").isNull(), "orphan").when(F.size("problems") > 0, "invalid") \
         .when(F.col("step").isNull(), "circular").when(F.col("result").isNull(), "pending").otherwise("linked")
     content = F.when(F.col("result").isNull() | F.col("result.content").isNull(), F.lit("null")).otherwise(quoted(F.col("result.content")))
-    record = F.concat(F.lit('{"arguments":'), canonical_arguments(F.col("parsed"), F.col("parameters")), F.lit(',"id":'), quoted(F.col("call_id")),
+    record = F.concat(F.lit('{"arguments":'), F.to_json("parsed"), F.lit(',"id":'), quoted(F.col("call_id")),
                       F.lit(',"name":'), quoted(F.col("name")), F.lit(',"result":'), content, F.lit("}"))
     return linked.select(*KEY, F.coalesce("turn", "result.turn").alias("turn"), "step", status.alias("status"),
                          F.coalesce("problems", F.array().cast("array<string>")).alias("problems"), F.when(F.size("problems") == 0, record).alias("record"))
