@@ -3,7 +3,9 @@
 Texts and questions are turned into templates: numbers, names and units become
 typed placeholders. Windows of template words are joined by hash, and an
 occurrence counts only if its placeholders are filled consistently, that is,
-each value of the question always stands for the same value there.
+each value of the question always stands for the same value there. The plain
+lower-cased words are joined too, so a verbatim question is found whatever its
+placeholders, and also where capitals differ.
 """
 
 from __future__ import annotations
@@ -77,12 +79,14 @@ class Questions:
     word: np.ndarray        # of each window, its first word in ``value``
     width: int
     seen: np.ndarray        # by the top 20 bits of a hash, whether any window has them
+    plain: bool
 
     @classmethod
-    def of(cls, ids: np.ndarray, texts: pa.Array, width: int) -> Questions:
+    def of(cls, ids: np.ndarray, texts: pa.Array, width: int, plain: bool = False) -> Questions:
+        """Questions as templates, or as ``plain`` words without placeholders."""
         t = templates(texts)
-        slot = np.isin(t.template, (NUMBER, NAME, UNIT))
-        hashes, at = windows(t.template, t.first, width)
+        slot = np.isin(t.template, (NUMBER, NAME, UNIT)) & (not plain)
+        hashes, at = windows(t.value if plain else t.template, t.first, width)
         # Windows of mostly placeholders say little about a question.
         filled = np.concatenate([[0], np.cumsum(slot)])
         telling = filled[at + width] - filled[at] <= width // 2
@@ -91,7 +95,7 @@ class Questions:
         order = np.argsort(hashes, kind="stable")
         seen = np.zeros(1 << 20, bool)
         seen[(hashes >> np.uint64(44)).astype(np.int64)] = True
-        return cls(ids, np.bincount(question, minlength=len(ids)), t.first, t.value, slot, hashes[order], question[order], at[order], width, seen)
+        return cls(ids, np.bincount(question, minlength=len(ids)), t.first, t.value, slot, hashes[order], question[order], at[order], width, seen, plain)
 
 
 def consistent(question: np.ndarray, text: np.ndarray) -> bool:
@@ -125,7 +129,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_shar
     texts, out = whole_texts(docs), None
     for block in range(blocks):
         rows = questions.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").toPandas()
-        found = texts.mapInArrow(finder(Questions.of(rows["item_id"].to_numpy(np.int64), pa.array(rows["text"], pa.string()), width), min_share),
+        forms = [Questions.of(rows["item_id"].to_numpy(np.int64), pa.array(rows["text"], pa.string()), width, plain) for plain in (True, False)]
+        found = texts.mapInArrow(finder(forms, min_share),
                                  "doc_id long, item_id long, share double, begin int, end int")
         out = found if out is None else out.union(found)
     return out
@@ -168,32 +173,41 @@ def occurrence(q: Questions, t: Templates, question: int, word: np.ndarray, at:
     return checked(every)
 
 
-def finder(q: Questions, min_share: float):
+def matches(q: Questions, t: Templates, min_share: float) -> Iterator[tuple[tuple[int, int], tuple[float, int, int]]]:
+    """For each text and question that match: their numbers, and share, begin and end."""
+    hashes, at = windows(t.value if q.plain else t.template, t.first, q.width)
+    maybe = q.seen[(hashes >> np.uint64(44)).astype(np.int64)]
+    hashes, at = hashes[maybe], at[maybe]
+    low, high = np.searchsorted(q.hash, hashes), np.searchsorted(q.hash, hashes, side="right")
+    times = high - low
+    at, hit = np.repeat(at, times), np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+    if not len(at):
+        return
+    text = np.searchsorted(t.first, at, side="right") - 1
+    key = text * len(q.ids) + q.question[hit]
+    order = np.lexsort((at, key))
+    key, at, hit = key[order], at[order], hit[order]
+    cuts = np.flatnonzero(np.concatenate([[True], np.diff(key) != 0, [True]]))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        row, question = divmod(int(key[a]), len(q.ids))
+        match = occurrence(q, t, question, q.word[hit[a:b]], at[a:b], min_share)
+        if match:
+            yield (row, question), match
+
+
+def finder(forms: list[Questions], min_share: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
-                t = templates(part["text"])
-                hashes, at = windows(t.template, t.first, q.width)
-                maybe = q.seen[(hashes >> np.uint64(44)).astype(np.int64)]
-                hashes, at = hashes[maybe], at[maybe]
-                low, high = np.searchsorted(q.hash, hashes), np.searchsorted(q.hash, hashes, side="right")
-                times = high - low
-                at, hit = np.repeat(at, times), np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-                if not len(at):
-                    continue
-                text = np.searchsorted(t.first, at, side="right") - 1
-                key = text * len(q.ids) + q.question[hit]
-                order = np.lexsort((at, key))
-                key, at, hit = key[order], at[order], hit[order]
-                rows = []
-                for a, b in zip(*(lambda cut: (cut[:-1], cut[1:]))(np.flatnonzero(np.concatenate([[True], np.diff(key) != 0, [True]])))):
-                    row, question = divmod(int(key[a]), len(q.ids))
-                    match = occurrence(q, t, question, q.word[hit[a:b]], at[a:b], min_share)
-                    if match:
-                        rows.append((row, int(q.ids[question]), *match))
-                if rows:
-                    row, item, share, begin, end = zip(*rows)
+                t, best = templates(part["text"]), {}
+                for q in forms:
+                    for key, match in matches(q, t, min_share):
+                        if key not in best or match[0] > best[key][0]:
+                            best[key] = match
+                if best:
+                    row, question = zip(*best)
+                    share, begin, end = zip(*best.values())
                     yield pa.RecordBatch.from_pydict({
-                        "doc_id": part["doc_id"].take(pa.array(row)), "item_id": pa.array(item, pa.int64()), "share": pa.array(share, pa.float64()),
+                        "doc_id": part["doc_id"].take(pa.array(row)), "item_id": pa.array(forms[0].ids[list(question)], pa.int64()), "share": pa.array(share, pa.float64()),
                         "begin": pa.array(begin, pa.int32()), "end": pa.array(end, pa.int32())})
     return find
