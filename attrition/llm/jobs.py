@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import contamination, exact_copies, licences, near_copies, packing, quality, repeats, token_files, toxicity
+from attrition.llm import (alignment, clusters, contamination, exact_copies, licences, near_copies, packing, quality, repeats, shards,
+                           token_files, toxicity)
 from attrition.session import run_folder
 
 
@@ -15,9 +17,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def vocabulary_file() -> str:
-    """The tokenizer vocabulary in the folder named by ``TOKENIZER_DIR``."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's file in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +74,25 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles, through links."""
     return near_copies.near_copy_groups(table(spark, folder, "documents"), width=4, threshold=85)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Place every vector of 64 components in one of 16 clusters, with exact integer distances."""
+    vectors = clusters.integer_vectors(table(spark, folder, "embeddings"), size=64, scale=64)
+    centroids = clusters.fit_centroids(vectors, clusters=16, rounds=3)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    return clusters.assign(vectors, centroids).withColumn(
+        "centroid_sha256", clusters.literal(digests, "array<string>")[F.col("cluster")])
+
+
+def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents, in order of id, to 40 shards of near-equal bytes; each document also costs 16 bytes."""
+    placed = shards.balanced_shards(table(spark, folder, "documents"), run_folder(spark, "shards"), shards=40, overhead=16)
+    return placed.select("doc_id", "size", F.crc32("text").alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of a byte-level and a sentence-piece vocabulary in every document."""
+    return alignment.aligned_documents(table(spark, folder, "documents"), run_folder(spark, "alignment"),
+                                       vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
