@@ -18,6 +18,7 @@ no tokens. Ids may be null or repeat. An empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -34,8 +35,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from attrition.llm.text import chunks, string_bytes, whole_texts
-from attrition.llm.tokens import PART_BYTES, gather
+from attrition.llm.tokens import gather
 
+#: Text bytes of a part: larger ones repeat more words, smaller ones need less memory.
+PART_BYTES = 3 << 20
 #: Words encoded in one call.
 RUN_WORDS = 500
 SUMMARY = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -150,6 +153,8 @@ def spans(ids: np.ndarray, table: TokenBytes, word_ends: np.ndarray) -> Spans:
 @lru_cache(maxsize=1)
 def tokenizer_pair(byte_level_file: str, piece_file: str) -> TokenizerPair:
     """One pair for each Python worker, shared by the tasks that it runs."""
+    # A task has one core; a pool of threads would only add memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TokenizerPair(byte_level_file, piece_file)
 
 
