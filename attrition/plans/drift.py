@@ -68,6 +68,15 @@ def drift_dataset(spark: SparkSession, root: str) -> DataFrame:
     return D.drift_dataset(D.drift_table(_pair(spark, root)))
 
 
+def with_saved_baseline(spark: SparkSession, d: D.DriftFrame, out: str) -> D.DriftFrame:
+    """Use the baseline's frequencies saved under ``out``, counting them first if no run has finished that."""
+    baseline = os.path.join(out, f"baseline_{d.baseline.agg(F.min(F.unix_seconds(spec.SNAPSHOT))).first()[0]}")
+    if not exists(spark, f"{baseline}/_SUCCESS"):
+        d.frequencies().write.mode("overwrite").parquet(baseline)
+    d.saved = spark.read.parquet(baseline)
+    return d
+
+
 def monitor_drift_cycle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Compare every later extract with the baseline and raise rate-limited drift alerts.
 
@@ -78,11 +87,7 @@ def monitor_drift_cycle(spark: SparkSession, root: str, out: str | None = None)
     """
     out = out or workspace(spark, "monitoring", dataset_tag(root), "drift")
     run, tables_at = history.new_run(), lambda name: os.path.join(out, name)
-    d = _pair(spark, root, by_snapshot=True)
-    baseline = tables_at(f"baseline_{d.baseline.agg(F.min(F.unix_seconds(spec.SNAPSHOT))).first()[0]}")
-    if not exists(spark, f"{baseline}/_SUCCESS"):
-        d.frequencies().write.parquet(baseline)
-    d.saved = spark.read.parquet(baseline)
+    d = with_saved_baseline(spark, _pair(spark, root, by_snapshot=True), out)
     earlier = _sent_before(spark, tables_at("drift_table"), tables_at("alerts"))
     history.append_run(D.drift_table(d), tables_at("drift_table"), run)
     table = spark.read.parquet(tables_at("drift_table")).where(F.col("run") == run).drop("run")

@@ -72,7 +72,11 @@ def composite_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def performance_by_period(spark: SparkSession, root: str, period: str = "1 day") -> DataFrame:
     """Five metrics and the labelled size per serving model and tumbling UTC window."""
-    scored = _scored(spark, root).withColumn("window_start", F.window("scored_at", period).start)
+    return period_metrics(_scored(spark, root), period)
+
+
+def period_metrics(scored: DataFrame, period: str = "1 day") -> DataFrame:
+    scored = scored.withColumn("window_start", F.window("scored_at", period).start)
     return E.classification_metrics(scored, BY_MODEL + ["window_start"]).withColumnRenamed("n", "data_size") \
         .select("model_id", "window_start", "data_size", *spec.METRICS)
 

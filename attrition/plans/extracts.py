@@ -143,7 +143,7 @@ def validate_extract(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_suite(_checked(spark, root)).select("test", "value", "passed")
+    return quality.quality_suite(tables.as_delivered(spark, root, "subscriber_extracts")).select("test", "value", "passed")
 
 
 def compare_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +229,8 @@ def ingest_subscribers(spark: SparkSession, root: str, out: str | None = None) -
     """
     out = out or run_folder(spark, "ingest_subscribers")
     raw = clean.trim_column_names(tables.extracts(spark, root))
-    files.write_table(quality.validate_extract(raw, by=[spec.SNAPSHOT]).coalesce(1),
+    delivered = clean.trim_column_names(tables.as_delivered(spark, root, "subscriber_extracts"))
+    files.write_table(quality.validate_extract(raw, by=[spec.SNAPSHOT], delivered=delivered).coalesce(1),
                       os.path.join(out, "validation"))
     cleaned = files.with_month(clean.ingest_clean(raw), spec.SNAPSHOT)
     customers = os.path.join(out, "customers")

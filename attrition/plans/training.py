@@ -319,6 +319,7 @@ def train_and_register(spark: SparkSession, root: str, families: list[str] | Non
             path = os.path.join(registry, "models", model_id)
             save_model(spark, path, model, prep.vocab)
         except Exception:
+            LOG.exception("training %s failed", family)
             metrics, path = {k: None for k in spec.METRICS}, None
         gate = all(metrics[k] is not None and metrics[k] >= v for k, v in spec.GATE_MINIMUMS.items())
         results.append((family, model_id, metrics, gate, path))
@@ -338,12 +339,17 @@ def train_and_register(spark: SparkSession, root: str, families: list[str] | Non
 
 def selected_model(spark: SparkSession, root: str) -> tuple[str, MD.FittedModel, dict]:
     """The most recently selected registered model for this input, training one if none exists."""
-    registry = registry_path(spark, root)
-    log_path = os.path.join(registry, "run_log")
-    if not files.exists(spark, log_path):
+    log_path = os.path.join(registry_path(spark, root), "run_log")
+
+    def newest():
+        if files.exists(spark, log_path):
+            return spark.read.parquet(log_path).where("selected AND path IS NOT NULL") \
+                .orderBy(F.col("registered_at").desc(), F.col("model_id").desc()).first()
+
+    chosen = newest()
+    if chosen is None:
         train_and_register(spark, root)
-    chosen = spark.read.parquet(log_path).where("selected AND path IS NOT NULL") \
-        .orderBy(F.col("registered_at").desc(), F.col("model_id").desc()).first()
+        chosen = newest()
     if chosen is None:
         raise RuntimeError("no model passed training; nothing to score with")
     model, vocab = load_model(spark, chosen["path"])

@@ -64,8 +64,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
-    """A path inside the shared workspace (not created)."""
-    return os.path.join(checkpoint_root(spark), "attrition", *parts)
+    """A path inside the shared workspace (not created).
+
+    It lies in the configured folder itself, so that later applications find what this
+    one leaves. Spark's own checkpoints go to a new folder for each application.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return os.path.join(shared.removeprefix("file:"), "attrition", *parts)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -2,29 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from attrition.functions import columns as C
 from attrition.sources.tables import EXTRACT_SCHEMA, RUN_SCHEMA
 
-# Tokens read as missing in CSV extracts (the empty string too); a lone space is kept.
-NA_TOKENS = ["NA", "N/A", "NULL", "null", "NaN", "nan", "n/a", "#N/A", "<NA>", "None", ""]
+# Fields read as missing in CSV extracts, quoted or not; a lone space is kept.
+NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+             "NULL", "NaN", "None", "n/a", "nan", "null"]
+# Fields as delivered: quotes are doubled inside quotes, where line breaks may stand too, and white space counts.
+FILE = "_file_name"
+CSV_OPTIONS = {"escape": '"', "multiLine": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 PREDICTION_FORMATS = ("parquet", "csv", "json")
 
 
-def scan_csv(spark: SparkSession, path: str, schema=EXTRACT_SCHEMA, na_tokens: list[str] | None = None) -> DataFrame:
-    """Read UTF-8 CSV files with a header and a declared schema.
+def scan_csv(spark: SparkSession, path: str | list[str], schema=EXTRACT_SCHEMA, na_tokens: list[str] | None = None,
+             file_column: str | None = None) -> DataFrame:
+    """Read UTF-8 CSV files with a header and a declared schema, whose order the files share.
 
-    String cells equal to a missing-value token become NULL; a lone space stays.
-    Missing files raise, as Spark does for an absent path.
+    A field equal to a missing-value token becomes NULL in any column; other texts come back as
+    they were. ``file_column`` names a column for each row's file name. A path without a file, an
+    empty file and a number that can't be read are errors.
     """
-    tokens = na_tokens if na_tokens is not None else NA_TOKENS
-    raw = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE") \
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
-        .schema(schema).csv(path)
-    strings = [f.name for f in schema.fields if f.dataType.simpleString() == "string"]
-    return raw.withColumns({c: F.when(~F.col(c).isin(tokens), F.col(c)) for c in strings})
+    listed = spark.read.format("binaryFile").load(path).select("length")
+    if len(listed.inputFiles()) > listed.count():  # Spark's scans skip empty files
+        raise ValueError(f"a file without a header in {path}")
+    fields = typed(read_fields(spark, path, [f.name for f in schema.fields]), schema, na_tokens)
+    return fields.withColumnRenamed(FILE, file_column) if file_column else fields.drop(FILE)
+
+
+def read_fields(spark: SparkSession, path: str | list[str], names: list[str]) -> DataFrame:
+    """The fields of CSV files as text, named by position, and each row's file name."""
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    return spark.read.options(header=True, **CSV_OPTIONS).schema(schema).csv(path).select("*", F.col("_metadata.file_name").alias(FILE))
+
+
+def read_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The column names that each CSV file states in its first line, by the file's path."""
+    lines = spark.read.text(path, lineSep="\n").select("value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("at"))
+    first = lines.groupBy("path").agg(F.min_by("value", "at").alias("header")).collect()
+    return {row.path: next(csv.reader([row.header.removesuffix("\r").removeprefix("\ufeff")]), []) for row in first}
+
+
+def present(field: str | Column, na_tokens: list[str] | None = None) -> Column:
+    """The field, or NULL if it is a missing-value token."""
+    column = F.col(field) if isinstance(field, str) else field
+    return F.when(~column.isin(NA_TOKENS if na_tokens is None else na_tokens), column)
+
+
+def typed(fields: DataFrame, schema: T.StructType, na_tokens: list[str] | None = None) -> DataFrame:
+    """Text fields with the types of ``schema``; other columns stay as they are."""
+    return fields.withColumns({f.name: present(f.name, na_tokens).cast(f.dataType) for f in schema.fields})
 
 
 def scan_run_metadata(spark: SparkSession, path: str, schema=RUN_SCHEMA) -> DataFrame:

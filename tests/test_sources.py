@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
+from attrition import spec
+from attrition.plans import deliveries
 from attrition.sources import files
 from attrition.sources.tables import EXTRACT_SCHEMA
 
@@ -59,3 +64,48 @@ def test_unknown_prediction_format_fails(spark):
     df = spark.createDataFrame([("c1", 1)], "customerID string, prediction int")
     with pytest.raises(ValueError):
         files.write_predictions(df, tempfile.mkdtemp(prefix="pred-"), "avro")
+
+
+def test_scan_csv_keeps_odd_texts_and_reads_every_missing_marker(spark):
+    """The fields are made up for the test."""
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("note", T.StringType()), T.StructField("n", T.DoubleType())])
+    notes = ['two\nlines', 'a\r\nb', 'say "no", twice', " padded ", " ", "ünï 日本", "NAN", "na", "-"] + files.NA_TOKENS
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as fh:
+        writer = csv.writer(fh, quoting=csv.QUOTE_ALL, lineterminator="\n")
+        writer.writerow(["name", "note", "n"])
+        writer.writerows([i, note, "NaN" if i % 2 else "0.1"] for i, note in enumerate(notes))
+    got = {int(r.name): r for r in files.scan_csv(spark, folder, schema, file_column="file").collect()}
+    assert [got[i].note for i in range(len(notes))] == [None if n in files.NA_TOKENS else n for n in notes]
+    assert {r.file for r in got.values()} == {"a.csv"} and got[0].n == 0.1 and got[1].n is None
+    open(os.path.join(folder, "b.csv"), "w").close()
+    with pytest.raises(ValueError):
+        files.scan_csv(spark, folder, schema)
+    with pytest.raises(AnalysisException):
+        files.scan_csv(spark, os.path.join(folder, "absent"), schema)
+
+
+def test_files_are_admitted_by_their_own_header(spark):
+    """The files are made up for the test, some deliberately broken."""
+    folder, out = tempfile.mkdtemp(prefix="csv-"), tempfile.mkdtemp()
+    names = spec.SOURCE_COLUMNS
+    row = {n: {"SeniorCitizen": "0", "tenure": "7", "MonthlyCharges": "20.5"}.get(n, f"{n} text") for n in names}
+
+    def deliver(name: str, header: list[str], rows: list[dict]) -> None:
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            csv.writer(fh).writerows([header, *[[r.get(h.strip(), "x") for h in header] for r in rows]])
+
+    deliver("good.csv", names, [row, row | {"tenure": "NA", "gender": "two\nlines"}])
+    deliver("moved.csv", [f" {n} " for n in reversed(names)], [row])
+    deliver("more.csv", [*names, "region"], [row])
+    deliver("less.csv", [n for n in names if n != "Contract"], [row, row])
+    deliver("text.csv", names, [row | {"tenure": "unknown"}, row | {"SeniorCitizen": "0.5", "tenure": "99999999999"}])
+    deliver("bare.csv", names, [])
+    report = {r.source_file: tuple(r)[1:] for r in deliveries.admit_files(spark, folder, out).collect()}
+    assert report == {"good.csv": (2, [], [], 0, True), "moved.csv": (1, [], [], 0, True), "more.csv": (1, [], ["region"], 0, True),
+                      "less.csv": (2, ["Contract"], [], 0, False), "text.csv": (2, [], [], 3, False), "bare.csv": (0, [], [], 0, True)}
+    loaded = spark.read.parquet(f"{out}/customers").collect()
+    assert len(loaded) == 4 and {r.Contract for r in loaded} == {"Contract text"} and {r.tenure for r in loaded} == {7, None}
+    held = spark.read.parquet(f"{out}/quarantine").collect()
+    assert sorted((r.source_file, r.reason) for r in held) == [("less.csv", "missing column Contract")] * 2 + [("text.csv", "3 bad integers")] * 2
+    assert {r.record["tenure"] for r in held} == {"7", "unknown", "99999999999"}
