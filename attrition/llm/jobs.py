@@ -60,9 +60,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Grade every document: 0 junk, 1 readable but toxic, 2 good; keep those likely to reach 1."""
     labels = table(spark, folder, "labels")
-    grades = labels.select("doc_id", F.when(F.col("quality") == 0, 0).otherwise(2 - F.col("toxic")).alias("grade"))
+    grades = labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic")).alias("grade"))
     docs = table(spark, folder, "documents")
-    return quality.grade_texts(docs, quality.fit_grades(docs, grades))
+    return quality.grade_texts(docs, quality.fit_grades(docs, grades.where("grade IS NOT NULL")))
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:

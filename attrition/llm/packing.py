@@ -137,17 +137,16 @@ def pack(pieces: DataFrame, size: int = 2048, region_pieces: int = 8192, islands
     without gaps. The empty table gives no rows. A packing that reaches the
     least possible number of sequences for its region ends the search there.
     """
-    pieces = reliable(pieces)
+    # Only numbers of rows take part, so columns of any type, nulls included, stay as they are.
+    pieces = reliable(pieces.withColumn("_row", F.monotonically_increasing_id()))
     regions = max(1, -(-pieces.count() // region_pieces))
-    columns = pieces.columns
-    dealt = pieces.withColumn("region", F.expr(f"cast(pmod(xxhash64({', '.join(columns)}), {regions}) as int)"))
-    schema = ", ".join(f"{n} {t}" for n, t in dealt.dtypes)
+    dealt = pieces.select("_row", F.col("length").cast("long").alias("length"), F.pmod(F.xxhash64("_row"), F.lit(regions)).cast("int").alias("region"))
+    schema = "_row long, length long, region int"
 
     def epoch(number: int, last: bool):
         def run(group: pd.DataFrame) -> pd.DataFrame:
             island = 0 if last else int(group["island"].iloc[0])
-            order = [c for c in columns]
-            versions = [x.sort_values(order, kind="stable").reset_index(drop=True) for _, x in group.groupby("origin")]
+            versions = [x.sort_values("_row").reset_index(drop=True) for _, x in group.groupby("origin")]
             rows = versions[0]
             packer = Packer(rows["length"].tolist(), size, seed=hash((int(rows["region"].iloc[0]), island, number)))
             parents = []
@@ -172,4 +171,5 @@ def pack(pieces: DataFrame, size: int = 2048, region_pieces: int = 8192, islands
         if number < epochs - 1:  # each island keeps its best packing and passes it to the next island
             rows = rows.withColumn("island", F.explode(F.array_distinct(F.array("island", F.pmod(F.col("island") + 1, F.lit(islands)).cast("int")))))
     best = rows.groupBy("region").applyInPandas(epoch(epochs, last=True), state)
-    return best.select(*columns, (F.col("region").cast("long") * F.lit(1 << 32) + F.col("bin")).alias("sequence_id"), "offset")
+    places = best.select("_row", (F.col("region").cast("long") * F.lit(1 << 32) + F.col("bin")).alias("sequence_id"), "offset")
+    return pieces.join(places, "_row").drop("_row")

@@ -61,6 +61,13 @@ def test_packing_places_every_piece(spark, odd):
     assert len(sequences) == 2
 
 
+def test_packing_keeps_large_ids_beside_missing_ones(spark):
+    ids = [None, 2 ** 53 + 1, None, -5]
+    docs = spark.createDataFrame([(i, "some words") for i in ids], SCHEMA)
+    rows = packing.pack(packing.token_pieces(docs, jobs.vocabulary_file())).collect()
+    assert sorted(r.doc_id or 0 for r in rows) == sorted(i or 0 for i in ids) and len({(r.sequence_id, r.offset) for r in rows}) == 4
+
+
 def test_crossover_improves_a_hard_packing():
     lengths = [k for k in (1024, 700, 600, 424, 400, 300, 648, 1000) for _ in range(12)]
     packer = packing.Packer(lengths, 2048, seed=1)
