@@ -41,9 +41,13 @@ def _f1(p: Column, r: Column) -> Column:
 def per_class(scored: DataFrame, by: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Per group: n, accuracy, and precision / recall / F1 / support of each class."""
     y, p = F.col(label), F.col(prediction)
-    agg = scored.groupBy(*by).agg(
+    return class_metrics(scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.count_if((y == a) & (p == b)).alias(f"c{a}{b}") for a, b in CELLS])
+        *[F.count_if((y == a) & (p == b)).alias(f"c{a}{b}") for a, b in CELLS]))
+
+
+def class_metrics(agg: DataFrame) -> DataFrame:
+    """``per_class`` from the size ``n`` of each group and its cells ``c<actual><predicted>``."""
     cols = {}
     for c in (0, 1):
         o = 1 - c
@@ -92,6 +96,19 @@ def auc_of_counts(counts: DataFrame, by: list[str]) -> DataFrame:
     return agg.select(*by, F.col("positives").cast("long"), F.col("negatives").cast("long"), auc.alias("auc"))
 
 
+def metrics_of_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """``classification_metrics`` from numbers ``n`` of rows with equal label, prediction and score."""
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    cells = counts.groupBy(*by).agg(F.sum("n").alias("n"), *[
+        total((F.col("label") == a) & (F.col("prediction") == b)).alias(f"c{a}{b}") for a, b in CELLS])
+    at_score = counts.where("score IS NOT NULL").groupBy(*by, F.col("score").alias("s")).agg(
+        total(F.col("label") == 1).alias("pos"), total(F.col("label") != 1).alias("neg"))
+    auc = auc_of_counts(at_score, by).select(*by, F.col("auc").alias("roc_auc"))
+    return weighted_metrics(class_metrics(cells), by).join(auc, by, "left")
+
+
 def classification_metrics(scored: DataFrame, by: list[str], label: str = "label",
                            prediction: str = "prediction", score: str = "score") -> DataFrame:
     """(by..., n, accuracy, precision, recall, f1_score, roc_auc) with weighted averages."""

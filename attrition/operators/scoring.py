@@ -13,19 +13,23 @@ def distinct_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.dropDuplicates(["prediction_id"])
 
 
+def newest_reports(outcomes: DataFrame) -> DataFrame:
+    """(customer_id, period_start, newest, n_reports): the newest valid report as a struct that sorts by age."""
+    valid = outcomes.dropDuplicates(["outcome_id"]).select(
+        F.upper(C.strip("customerID")).alias("customer_id"), "period_start", "outcome_id", "reported_at",
+        C.yes_no_label("outcome").cast("int").alias("label")).where(F.col("label").isNotNull())
+    return valid.groupBy("customer_id", "period_start").agg(
+        F.max(F.struct("reported_at", "outcome_id", "label")).alias("newest"), F.count(F.lit(1)).alias("n_reports"))
+
+
 def latest_outcomes(outcomes: DataFrame) -> DataFrame:
     """One label per (customer_id, period_start): the newest valid report wins.
 
     Customer ids are trimmed and upper-cased; valid outcomes read Yes or No in
     any case. Ties on report time go to the larger outcome id.
     """
-    valid = outcomes.dropDuplicates(["outcome_id"]).select(
-        F.upper(C.strip("customerID")).alias("customer_id"), "period_start", "outcome_id", "reported_at",
-        C.yes_no_label("outcome").alias("label")).where(F.col("label").isNotNull())
-    best = F.max(F.struct("reported_at", "outcome_id", "label")).alias("_best")
-    return valid.groupBy("customer_id", "period_start").agg(best, F.count(F.lit(1)).alias("n_reports")) \
-        .select("customer_id", "period_start", F.col("_best.label").cast("int").alias("label"),
-                F.col("_best.reported_at").alias("reported_at"), F.col("n_reports").cast("long"))
+    return newest_reports(outcomes).select("customer_id", "period_start", F.col("newest.label").alias("label"),
+                                           F.col("newest.reported_at").alias("reported_at"), F.col("n_reports").cast("long"))
 
 
 def scored_outcomes(predictions: DataFrame, outcomes: DataFrame, hot_share: float = 0.01) -> DataFrame:
