@@ -67,12 +67,12 @@ def apply_batch(state: State, predictions: DataFrame, outcomes: DataFrame) -> No
                     .select(F.date_format("period_start", "yyyy-MM").alias("month")).distinct().collect())
     if not months:
         return
-    new = slim.join(state.read("seen", months), "prediction_id", "left_anti")
+    new = slim.join(state.read("seen", months), "prediction_id", "left_anti").persist()
     state.append("seen", new.select("prediction_id", "period_start"), "period_start")
     arrived = new.groupBy(*CUSTOMER, *SCORED).agg(F.count(F.lit(1)).alias("n"))
 
     known = state.read("labels", months).groupBy(*CUSTOMER).agg(F.max("newest").alias("known"))
-    changed = reports.join(known, CUSTOMER, "left").where("known IS NULL OR newest > known")
+    changed = reports.join(known, CUSTOMER, "left").where("known IS NULL OR newest > known").persist()
     state.append("labels", changed.select(*CUSTOMER, "newest"), "period_start")
     # Labels after this batch for what arrived; for what waited, the old label goes and the new one comes.
     labels = known.select(*CUSTOMER, F.col("known").alias("newest")).unionByName(reports).groupBy(*CUSTOMER).agg(F.max("newest").alias("newest"))
@@ -83,6 +83,8 @@ def apply_batch(state: State, predictions: DataFrame, outcomes: DataFrame) -> No
         .unionByName(waited.where("old IS NOT NULL").select(*SCORED, F.col("old").alias("label"), (-F.col("n")).alias("n")))
     state.append("counts", changes.groupBy(*SCORED, "label").agg(F.sum("n").alias("n")).where("n != 0"), "window_start")
     state.append("waiting", arrived, "period_start")
+    new.unpersist()
+    changed.unpersist()
     renew_days(state, months)
 
 
