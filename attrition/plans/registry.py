@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from attrition import spec
 from attrition.operators import runs as R
+from attrition.operators import stability as S
 from attrition.operators import trials as TR
 from attrition.session import run_folder
 from attrition.sources import files, tables
@@ -82,3 +83,8 @@ def param_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def trial_history(spark: SparkSession, root: str) -> DataFrame:
     return TR.trial_history(tables.trials(spark, root))
+
+
+def importance_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the ten most important features of each registered run agree with those of the run before it."""
+    return S.importance_stability(tables.run_importances(spark, root))

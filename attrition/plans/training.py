@@ -398,38 +398,3 @@ def batch_score(spark: SparkSession, root: str, snapshot=None, fmt: str = "parqu
         F.format_string("%s mean moved %.2f deviations", "column", "score").alias("message"))
     files.write_table(rate.unionByName(low).unionByName(drifted).coalesce(1), os.path.join(out, "alerts"))
     return written
-
-
-def importance_stability(spark: SparkSession, root: str, family: str = "random_forest", top: int = 10,
-                         limit: float = 0.8) -> DataFrame:
-    """Retrain the family on each labelled extract in turn and check that the top-ten
-    feature importances of successive runs correlate at ``limit`` or more.
-
-    Per pair of successive runs the features in either run's top ten are compared
-    by their importances in both runs (Pearson r over those features).
-    """
-    labelled = labelled_rows(spark, root)
-    snapshots = [r[0] for r in labelled.select(spec.SNAPSHOT).distinct().orderBy(spec.SNAPSHOT).collect()]
-    rows = []
-    for snap in snapshots:
-        part = labelled.where(F.col(spec.SNAPSHOT) == F.lit(snap))
-        vocab = FE.vocabulary(FE.fit_label_codes(part))
-        frame = model_frame(part, vocab).select("label", *MODEL_FEATURES).cache()
-        model = MD.fit(family, frame, MODEL_FEATURES)
-        ranked = sorted(model.importances(), key=lambda kv: (-kv[1], kv[0]))
-        rows += [(snap, f, v, i + 1) for i, (f, v) in enumerate(ranked)]
-        frame.unpersist()
-    imp = spark.createDataFrame(rows, "run timestamp, feature string, importance double, rank int")
-    order = spark.createDataFrame([(s, i) for i, s in enumerate(snapshots)], "run timestamp, run_index int")
-    imp = imp.join(order, "run")
-    a = imp.select(F.col("run").alias("run_a"), F.col("run_index").alias("ia"), "feature",
-                   F.col("importance").alias("x"), F.col("rank").alias("ra"))
-    b = imp.select(F.col("run").alias("run_b"), (F.col("run_index") - 1).alias("ia"), "feature",
-                   F.col("importance").alias("y"), F.col("rank").alias("rb"))
-    pairs = a.join(b, ["ia", "feature"]).where((F.col("ra") <= top) | (F.col("rb") <= top))
-    r = pairs.groupBy("run_a", "run_b").agg(F.count(F.lit(1)).alias("n_features"),
-                                            F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
-                                            F.regr_syy("y", "x").alias("syy"))
-    corr = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    return r.select(F.lit(family).alias("model_type"), "run_a", "run_b", F.col("n_features").cast("long"),
-                    corr.alias("correlation"), F.coalesce(corr >= limit, F.lit(False)).alias("stable"))

@@ -67,6 +67,11 @@ TRIAL_SCHEMA = _struct(
     ("params", T.MapType(_S, _S, True)), ("datetime_start", _TS), ("datetime_complete", _TS),
 )
 
+IMPORTANCE_SCHEMA = _struct(
+    ("model_id", _S), ("model_name", _S), ("registered_at", _TS), ("logged_at", _TS),
+    ("importances", T.MapType(_S, _D, True)),
+)
+
 SCHEMAS = {
     "subscriber_extracts": EXTRACT_SCHEMA,
     "prediction_log": PREDICTION_SCHEMA,
@@ -77,6 +82,7 @@ SCHEMAS = {
     "model_runs": RUN_SCHEMA,
     "stage_changes": STAGE_CHANGE_SCHEMA,
     "tuning_trials": TRIAL_SCHEMA,
+    "run_importances": IMPORTANCE_SCHEMA,
 }
 
 
@@ -128,3 +134,7 @@ def stage_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def trials(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tuning_trials")
+
+
+def run_importances(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "run_importances")
