@@ -7,7 +7,6 @@
   range and group) give the offsets.
 - ``exact_quantiles``: interpolated order statistics at rank (n - 1) q from the
   running counts of distinct values.
-- ``seeded_hash``: a reproducible pseudo-random integer per key.
 """
 
 from __future__ import annotations
@@ -136,14 +135,6 @@ def quantile_columns(df: DataFrame, columns: list[str], qs: list[float],
     return exact_quantiles(long, by + ["column"], "value", qs)
 
 
-def seeded_hash(seed: int | str, *cols: str | Column) -> Column:
-    """First 32 bits of md5("seed:key...") as a non-negative long."""
-    parts = [F.lit(str(seed))] + [F.coalesce(F.col(c).cast("string") if isinstance(c, str)
-                                             else c.cast("string"), F.lit("")) for c in cols]
-    digest = F.md5(F.concat_ws(":", *parts))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
-
-
 def stratified_quotas(class_counts: dict, sizes: list[int]) -> dict:
     """Split each class count over splits of the given total sizes.
 

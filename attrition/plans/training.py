@@ -24,7 +24,7 @@ from attrition.functions import columns as C
 from attrition.operators import clean, drift as D, evaluate as E, scoring as SC, split as SP
 from attrition.operators import features as FE
 from attrition.operators import models as MD
-from attrition.session import dataset_tag, run_folder, workspace
+from attrition.session import checkpoint_root, dataset_tag, run_folder, workspace
 from attrition.sources import files, tables
 
 KEY = [spec.ID, spec.SNAPSHOT]
@@ -46,6 +46,12 @@ def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
     return rows.withColumn("label", C.yes_no_label("Churn")).where(F.col("label").isNotNull())
 
 
+def reliable_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled rows, computed once for the several passes of a split."""
+    checkpoint_root(spark)
+    return labelled_rows(spark, root).checkpoint()
+
+
 def model_frame(rows: DataFrame, vocab: dict) -> DataFrame:
     """Coerce, fill numeric NULLs with 0, derive charge features, apply category codes."""
     coerced = clean.coerce_types(rows)
@@ -57,14 +63,14 @@ def model_frame(rows: DataFrame, vocab: dict) -> DataFrame:
 
 def split_rows(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Labelled rows with an exact, stratified, seeded ``split`` column."""
-    return SP.assign_splits(labelled_rows(spark, root), KEY, "label", seed)
+    return SP.assign_splits(reliable_rows(spark, root), KEY, "label", seed)
 
 
 class Prepared:
     """Splits with encoded features and the vocabulary fitted on the train split."""
 
     def __init__(self, spark: SparkSession, root: str, seed: int = 42):
-        splits = split_rows(spark, root, seed).checkpoint()
+        splits = split_rows(spark, root, seed)
         self.splits = splits
         self.vocab = FE.vocabulary(FE.fit_label_codes(splits.where(F.col("split") == "train")))
         self.frame = model_frame(splits, self.vocab).select(*KEY, "label", "split", *MODEL_FEATURES).cache()
@@ -105,7 +111,7 @@ def split_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_train_test(spark: SparkSession, root: str, seed: int = 42, stratify: bool = True) -> DataFrame:
-    rows = labelled_rows(spark, root)
+    rows = reliable_rows(spark, root)
     return SP.assign_splits(rows, KEY, "label", seed, validation_size=None, stratify=stratify) \
         .select(*KEY, "label", "split")
 

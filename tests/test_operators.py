@@ -132,6 +132,23 @@ def test_split_sizes_and_stratification(spark):
         assert abs(got - pos / n * size) < 1
 
 
+def test_cuts_by_several_counts_equal_sorted_hashes(spark, monkeypatch):
+    """Folds are the even pieces of each class in hash order, however many counts it takes to find them."""
+    df = spark.range(3000).selectExpr("id", "if(id % 5 = 0, null, cast(id % 3 as int)) as label")
+    once = {r.id: r.fold for r in SP.stratified_folds(df, ["id"], "label", 4, 3).collect()}
+    monkeypatch.setattr(SP, "FEW_ROWS", 0)
+    assert once == {r.id: r.fold for r in SP.stratified_folds(df.repartition(3), ["id"], "label", 4, 3).collect()}
+    hashes = df.select("id", "label", F.shiftrightunsigned(F.xxhash64(F.lit(3), "id"), 1).alias("h")).collect()
+    for label in (None, 0, 1, 2):
+        ordered = [once[r.id] for r in sorted(hashes, key=lambda r: r.h) if r.label == label]
+        assert ordered == sorted(ordered)
+        sizes = [ordered.count(fold) for fold in range(4)]
+        assert max(sizes) - min(sizes) <= 1
+    assert SP.stratified_folds(df.limit(0), ["id"], "label").count() == SP.assign_splits(df.limit(0), ["id"], "label").count() == 0
+    few = [r.split for r in SP.assign_splits(df.limit(1), ["id"], "label").collect()]
+    assert few == ["test"]
+
+
 def test_ks_statistic_against_brute_force(spark):
     rng = np.random.default_rng(5)
     base = [float(v) for v in rng.normal(size=300).round(1)]
