@@ -179,8 +179,11 @@ def model_importance(spark: SparkSession, root: str, family: str = "random_fores
 # ------------------------------------------------------------------ cross-validation and tuning
 
 def _weighted_f1(scored: DataFrame) -> float:
-    row = E.weighted_metrics(E.per_class(scored.withColumn("_all", F.lit(1)), ["_all"]), ["_all"]).first()
-    return float(row["f1_score"]) if row else 0.0
+    """Support-weighted F1 of 0/1 predictions, from one pass that shuffles only four counts."""
+    cell = lambda label, prediction: F.count_if((F.col("label") == label) & (F.col("prediction") == prediction))
+    tn, fp, fn, tp = scored.agg(cell(0, 0), cell(0, 1), cell(1, 0), cell(1, 1)).first()
+    f1 = lambda hit: 2 * hit / (2 * hit + fp + fn) if hit else 0.0
+    return ((tn + fp) * f1(tn) + (fn + tp) * f1(tp)) / max(tn + fp + fn + tp, 1)
 
 
 ROWS_PER_PARTITION = 20_000
@@ -190,7 +193,7 @@ LOG = logging.getLogger(__name__)
 def _folds(prep: Prepared, k: int = 5, seed: int = 7) -> DataFrame:
     """Rows with their fold, cached; a small training set lies in few partitions, since each costs every boosting round."""
     folded = SP.stratified_folds(prep.part("train"), KEY, "label", k, seed)
-    return folded.coalesce(max(2, prep.part("train").count() // ROWS_PER_PARTITION)).cache()
+    return folded.coalesce(max(1, prep.part("train").count() // ROWS_PER_PARTITION)).cache()
 
 
 def cv_score(family: str, folded: DataFrame, params: dict | None, k: int = 5,
@@ -223,41 +226,94 @@ def cross_validate(spark: SparkSession, root: str, families: list[str] | None =
     return spark.createDataFrame(rows, "family string, fold int, n_rows long, weighted_f1 double")
 
 
-def tune_models(spark: SparkSession, root: str, n_trials: int = 2,
-                seed: int = 42, out: str | None = None) -> DataFrame:
-    """Random search per family scored by five-fold stratified weighted F1; every trial is recorded,
-    and the best setting of each family is refitted on the whole train split and saved.
+#: Steps of the search: how many settings take part, and their share of the training rows and of trees, rounds or iterations.
+SEARCH_STEPS = ((20, 0.25, 0.1), (5, 0.5, 0.3), (2, 1.0, 1.0))
+#: Boosting stops once a round lowers the loss on this share of the rows by less than 1 %.
+STOPPING_SHARE = 0.1
 
-    The number of trials is fixed, so a seed gives the same trials on any machine."""
-    out = out or run_folder(spark, "tune_models")
+
+def try_settings(family: str, folded: DataFrame, settings: list[dict], rows_share: float, budget: float,
+                 k: int = 5, parallelism: int = 8) -> list[tuple[float, int | None] | None]:
+    """For each setting the mean weighted F1 over all folds, and the boosting rounds run before its loss
+    settled; None when a fit failed. Whole folds are scored, whatever share of the rows is fitted."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    draw = F.pmod(F.xxhash64(F.lit("share"), *KEY), F.lit(10_000)) < int(10_000 * rows_share)
+    train = folded.where(draw) if rows_share < 1 else folded
+
+    def one(task: tuple[dict, int]) -> tuple[float, int | None] | None:
+        params, fold = task
+        stopping = {"validation_share": STOPPING_SHARE} if family == "gbt" else {}
+        try:
+            model = MD.fit(family, train.where(F.col("fold") != fold), MODEL_FEATURES, MD.with_budget(params, budget) | stopping)
+            return _weighted_f1(model.score(folded.where(F.col("fold") == fold), ["label"])), model.rounds()
+        except Exception:
+            LOG.exception("%s failed with %s", family, params)
+            return None
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(one, [(params, fold) for params in settings for fold in range(k)]))
+    out = []
+    for n in range(len(settings)):
+        scores = results[n * k:(n + 1) * k]
+        whole = None not in scores
+        rounds = [r for _, r in scores if r is not None] if whole else []
+        out.append((sum(s for s, _ in scores) / k, round(sum(rounds) / len(rounds)) if rounds else None) if whole else None)
+    return out
+
+
+def search(family: str, folded: DataFrame, rng: random.Random, steps=SEARCH_STEPS) -> tuple[list[tuple], dict | None]:
+    """Successive halving: many random settings get a small budget, and the best of them a larger one.
+
+    Returns the trials as (number, setting, value, state) and the best setting for a refit on all
+    rows. A value is that of the trial's last step; only trials of the last step are COMPLETE,
+    those left behind are PRUNED. Of equal values the first trial is better.
+    """
+    settings = [MD.sample_params(family, rng) for _ in range(steps[0][0])]
+    trials = {t: (None, "FAIL") for t in range(len(settings))}
+    alive, rounds = list(trials), {}
+    for n, rows_share, budget in steps:
+        alive = alive[:n]
+        for t, found in zip(alive, try_settings(family, folded, [settings[t] for t in alive], rows_share, budget)):
+            trials[t] = (None, "FAIL") if found is None else (found[0], "PRUNED")
+            rounds[t] = found and found[1]
+        alive = sorted((t for t in alive if trials[t][0] is not None), key=lambda t: (-trials[t][0], t))
+    for t in alive:
+        trials[t] = (trials[t][0], "COMPLETE")
+    best = None
+    if alive:
+        best = dict(settings[alive[0]], **({"n_estimators": rounds[alive[0]]} if rounds[alive[0]] else {}))
+    return [(t, settings[t], *trials[t], t == alive[0] if alive else False) for t in trials], best
+
+
+def tune_models(spark: SparkSession, root: str, seed: int = 42, out: str | None = None,
+                families: list[str] | None = None, steps=SEARCH_STEPS) -> DataFrame:
+    """Search the settings of each family by five-fold stratified weighted F1 and record every trial.
+
+    The best setting is refitted on the whole train split and registered; boosting then runs for
+    the rounds after which its loss settled in the folds. A seed gives the same trials
+    on any machine. Trials are appended to the trial log of the input.
+    """
+    out = out or workspace(spark, "tuning", dataset_tag(root))
+    registry = registry_path(spark, root)
     prep = Prepared(spark, root)
     folded = _folds(prep)
     rng = random.Random(seed)
     rows = []
-    for family in TUNED_FAMILIES:
-        trials = []
-        for t in range(n_trials):
-            params = MD.sample_params(family, rng)
-            try:
-                scores = cv_score(family, folded, params)
-                value, state = sum(s for _, _, s in scores) / len(scores), "COMPLETE"
-            except Exception:
-                LOG.exception("trial %d of %s failed with %s", t, family, params)
-                value, state = None, "FAIL"
-            trials.append((family, t, MD.params_text(params), value, state, params))
-        done = [tr for tr in trials if tr[3] is not None]
-        best = max(done, key=lambda tr: (tr[3], -tr[1])) if done else None
-        for tr in trials:
-            rows.append((tr[0], tr[1], tr[2], tr[3], tr[4], best is not None and tr[1] == best[1]))
-        if best is not None:
-            model = MD.fit(family, prep.part("train"), MODEL_FEATURES, best[5])
-            stamp = dt.datetime.now(dt.timezone.utc)
-            model_id = f"{family}_{stamp:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:6]}"
-            path = os.path.join(registry_path(spark, root), "models", model_id)
-            save_model(spark, path, model, prep.vocab)
-            append_run_log(spark, registry_path(spark, root), [(
-                model_id, f"retention_{family}_tuned", family, "staging", stamp.replace(tzinfo=None),
-                {"f1_score": float(best[3])}, best[2], MODEL_FEATURES, "tune_models", path, False)])
+    for family in families or TUNED_FAMILIES:
+        trials, setting = search(family, folded, rng, steps)
+        rows += [(family, t, MD.params_text(params), value, state, best) for t, params, value, state, best in trials]
+        if setting is None:
+            continue
+        model = MD.fit(family, prep.part("train"), MODEL_FEATURES, setting)
+        stamp = dt.datetime.now(dt.timezone.utc)
+        model_id = f"{family}_{stamp:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:6]}"
+        path = os.path.join(registry, "models", model_id)
+        save_model(spark, path, model, prep.vocab)
+        value = next(value for _, _, value, _, best in trials if best)
+        append_run_log(spark, registry, [(
+            model_id, f"retention_{family}_tuned", family, "staging", stamp.replace(tzinfo=None),
+            {"f1_score": float(value)}, MD.params_text(setting), MODEL_FEATURES, "tune_models", path, False)])
     schema = "family string, trial_number int, params map<string,string>, value double, state string, best boolean"
     result = spark.createDataFrame(rows, schema)
     files.append_table(result, os.path.join(out, "trials"))

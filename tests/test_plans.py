@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from attrition import spec
-from attrition.plans import evaluation, extracts
+from attrition.plans import evaluation, extracts, training
 from attrition.sources import tables
 
 
@@ -33,3 +36,27 @@ def test_metrics_plan_has_no_unpartitioned_window(spark, tiny):
         if "Window [" in line:
             assert "windowspecdefinition(" in line
             assert "windowspecdefinition(specifiedwindowframe" not in line
+
+
+def test_search_keeps_the_better_settings_and_is_repeatable(spark, monkeypatch):
+    """Twelve settings of known, made-up quality; one fails, and of two equal ones the first wins."""
+    quality = {}
+
+    def try_settings(family, folded, settings, rows_share, budget):
+        for s in settings:
+            quality.setdefault(str(s), len(quality))
+        numbers = [quality[str(s)] for s in settings]
+        return [None if n == 11 else (min(n, 9) / 10 + budget / 100, 7) for n in numbers]
+
+    monkeypatch.setattr(training, "try_settings", try_settings)
+    steps = ((12, 0.2, 0.1), (4, 0.5, 0.5), (2, 1.0, 1.0))
+    trials, best = training.search("gbt", None, random.Random(1), steps)
+    assert [t for t, *_, state, _ in trials if state == "COMPLETE"] == [9, 10]
+    assert [t for t, *_, chosen in trials if chosen] == [9] and best["n_estimators"] == 7
+    assert trials[11][2:4] == (None, "FAIL") and trials[0][3] == "PRUNED"
+    assert training.search("gbt", None, random.Random(1), steps)[0] == trials
+
+
+def test_weighted_f1_by_hand(spark):
+    scored = spark.createDataFrame([(0, 0)] * 5 + [(0, 1)] + [(1, 0)] * 2 + [(1, 1)] * 2, "label int, prediction int")
+    assert training._weighted_f1(scored) == pytest.approx((6 * 10 / 13 + 4 * 4 / 7) / 10)
