@@ -322,8 +322,10 @@ def tune_models(spark: SparkSession, root: str, seed: int = 42, out: str | None
 
 def tune_holdout(spark: SparkSession, root: str, family: str = "logistic_regression", metric: str = "f1",
                  n_trials: int = 4, seed: int = 42, out: str | None = None) -> DataFrame:
-    """Fit on the train split, score on the validation split; includes a fixed iteration sweep."""
-    out = out or run_folder(spark, "tune_holdout")
+    """Fit on the train split, score on the validation split; includes a fixed iteration sweep.
+
+    Trials are appended to the holdout trial log of the input."""
+    out = out or workspace(spark, "tuning_holdout", dataset_tag(root))
     prep = Prepared(spark, root)
     train, valid = prep.part("train"), prep.part("validation")
     rng = random.Random(seed)
