@@ -27,14 +27,30 @@ def months_of(spark: SparkSession, root: str) -> list[str]:
     return sorted(r.month for r in stamps.select(F.date_format("at", "yyyy-MM").alias("month")).distinct().collect())
 
 
-def drift_records(spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime, baselines: str) -> DataFrame:
-    """The share of drifted columns of each extract of a span of time, against the earliest extract."""
+def baseline_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned rows of the earliest extract."""
     first = earliest_snapshot(tables.extracts(spark, root))
-    rows, at = ingest_rows(spark, root), F.col(spec.SNAPSHOT)
-    current = rows.where((at > F.lit(first)) & (at >= F.lit(start)) & (at < F.lit(end)))
-    if current.isEmpty():
-        return spark.createDataFrame([], RECORD)
-    d = with_saved_baseline(spark, D.DriftFrame(rows.where(at == F.lit(first)), current, by=[spec.SNAPSHOT]), baselines)
+    return ingest_rows(spark, root).where(F.col(spec.SNAPSHOT) == F.lit(first))
+
+
+def drift_records(spark: SparkSession, baseline: DataFrame, root: str, start: dt.datetime, end: dt.datetime, baselines: str) -> DataFrame:
+    """The share of drifted columns of each extract of a span of time, against the earliest extract.
+
+    The tests read the rows several times, so these are cleaned once and kept until the few records are there.
+    """
+    first, at = earliest_snapshot(baseline), F.col(spec.SNAPSHOT)
+    current = ingest_rows(spark, root).where((at > F.lit(first)) & (at >= F.lit(start)) & (at < F.lit(end))).persist()
+    try:
+        if current.isEmpty():
+            return spark.createDataFrame([], RECORD)
+        d = with_saved_baseline(spark, D.DriftFrame(baseline, current, by=[spec.SNAPSHOT]), baselines)
+        return spark.createDataFrame(_drift_shares(d).collect(), RECORD)
+    finally:
+        current.unpersist()
+
+
+def _drift_shares(d: D.DriftFrame) -> DataFrame:
+    at = F.col(spec.SNAPSHOT)
     return D.drift_dataset(D.drift_table(d), by=[spec.SNAPSHOT]).select(
         F.lit("drift").alias("kind"), F.lit("subscriber_extracts").alias("subject"), at.alias("period_start"),
         F.lit("drift_share").alias("metric"), F.col("drift_share").alias("value"), F.col("dataset_drift").alias("breached"))
@@ -50,14 +66,16 @@ def performance_records(spark: SparkSession, root: str, start: dt.datetime, end:
                        "metric", "value", (F.col("value") < least[F.col("metric")]).alias("breached"))
 
 
-def run_month(spark: SparkSession, root: str, month: str, out: str) -> None:
+def run_month(spark: SparkSession, root: str, month: str, out: str, baseline: DataFrame | None = None) -> None:
     """Check one month (yyyy-MM) and put its records in place of those of earlier runs.
 
     ``out`` holds the history and the baseline's frequencies, for this and later applications.
+    Runs of several months can share the rows of a ``baseline_extract``.
     """
+    baseline = baseline or baseline_extract(spark, root)
     start = dt.datetime.strptime(month, "%Y-%m").replace(tzinfo=dt.timezone.utc)
     end = (start + dt.timedelta(days=32)).replace(day=1)
-    found = drift_records(spark, root, start, end, out).unionByName(performance_records(spark, root, start, end))
+    found = drift_records(spark, baseline, root, start, end, out).unionByName(performance_records(spark, root, start, end))
     history.replace_months(found.withColumn("month", F.lit(month)), os.path.join(out, "records"), [month])
 
 
@@ -72,9 +90,10 @@ def monitoring_history(spark: SparkSession, root: str, out: str | None = None, p
     others, ``parallel`` at a time, and still counts once.
     """
     out = out or workspace(spark, "monitoring", dataset_tag(root), "history")
-    months = months_of(spark, root)
+    months, baseline = months_of(spark, root), baseline_extract(spark, root).persist()
     for month in months[-1:]:
-        run_month(spark, root, month, out)
+        run_month(spark, root, month, out, baseline)
     with ThreadPoolExecutor(parallel) as pool:
-        list(pool.map(lambda month: run_month(spark, root, month, out), months))
+        list(pool.map(lambda month: run_month(spark, root, month, out, baseline), months))
+    baseline.unpersist()
     return read_history(spark, out)

@@ -50,3 +50,17 @@ def test_a_month_without_records_replaces_older_ones(spark):
     replace_months(rows, out, ["2025-01", "2025-02"])
     replace_months(rows.where(F.lit(False)), out, ["2025-01"])
     assert [r.value for r in spark.read.parquet(out).where("kind IS NOT NULL").collect()] == [2.0]
+
+
+def test_months_share_cleaned_rows(spark, tiny, monkeypatch, tmp_path):
+    from attrition.plans import history as months
+
+    kept, frame = [], months.D.DriftFrame
+
+    def watched(baseline, current, **given):
+        kept.append(baseline.storageLevel.useMemory and current.storageLevel.useMemory)
+        return frame(baseline, current, **given)
+
+    monkeypatch.setattr(months.D, "DriftFrame", watched)
+    months.monitoring_history(spark, tiny, str(tmp_path))
+    assert len(kept) > 2 and all(kept)
